@@ -34,3 +34,15 @@ def latest_per_key(df: DataFrame, key: str | list[str], order: list[Column]) ->
     picked = df.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order)).alias("_row"))
     return picked.select("_row.*")
+
+
+def earliest_per_key(df: DataFrame, key: str, time_col: str) -> DataFrame:
+    """One row per key: the one with the smallest ``time_col`` (redelivered events keep
+    their first delivery).  Remaining columns break ties so the pick is deterministic.
+
+    A ``min`` over a struct led by the time is a map-side combined aggregate:
+    a key delivered many times costs one row per task before the shuffle.
+    """
+    others = [c for c in df.columns if c not in (key, time_col)]
+    picked = df.groupBy(key).agg(F.min(F.struct(F.col(time_col), *[F.col(c) for c in others])).alias("_r"))
+    return picked.select(key, *[F.col(f"_r.{c}").alias(c) for c in [time_col, *others]]).select(*df.columns)

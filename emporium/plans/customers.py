@@ -106,3 +106,207 @@ def dim_customers_job(spark: SparkSession, source_dir: str,
     dim = dim_customers(curated, t.customer_acquisition_channels, run_ts)
     return replace_and_read(dim, lake_path(spark, "star", "dim_customers"),
                             day_partition_of="registration_date")
+
+
+# ---------------------------------------------------------------------------
+# Customer analyses
+
+
+def registrations(customers: DataFrame, channels: DataFrame) -> DataFrame:
+    """One row per customer id: its earliest registration and the acquiring channel.
+
+    The channel is the smallest non-NULL ``acquisition_channel_id`` among the
+    id's rows with that earliest date, kept only when it names a channel.
+    A single ``min`` over (date, channel is NULL, channel) finds both in one
+    map-side combined aggregate.
+    """
+    first = customers.groupBy("customer_id").agg(F.min(F.struct(
+        F.col("registration_date").alias("reg"),
+        F.col("acquisition_channel_id").isNull().alias("no_channel"),
+        F.col("acquisition_channel_id").alias("ch"))).alias("m"))
+    regs = first.select("customer_id", F.col("m.reg").alias("registration_date"), F.col("m.ch").alias("ch"))
+    known = F.broadcast(channels.select(F.col("channel_id").alias("ch"), "channel_name",
+                                        F.col("channel_id")))
+    return (regs.join(known, "ch", "left")
+                .select("customer_id", "registration_date", "channel_id", "channel_name"))
+
+
+def acquisition_trends(customers: DataFrame, channels: DataFrame) -> DataFrame:
+    """New and cumulative customers per acquisition channel and registration month."""
+    regs = registrations(customers, channels)
+    monthly = (regs.groupBy("channel_id", "channel_name",
+                            month_start("registration_date").alias("month"))
+               .agg(F.count(F.lit(1)).alias("new_customers")))
+    # One row per (channel, month): a small table, windowed per channel.
+    w = Window.partitionBy("channel_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.withColumn("cumulative_customers", F.sum("new_customers").over(w).cast("bigint"))
+
+
+def channel_cohort_retention(customers: DataFrame, channels: DataFrame,
+                             shop_orders: DataFrame) -> DataFrame:
+    """Per channel and registration-month cohort: customers, those who ordered, those who reordered."""
+    from emporium.plans.sales import valid_orders
+
+    regs = registrations(customers, channels).select(
+        "customer_id", "channel_id", month_start("registration_date").alias("cohort_month"))
+    counts = (valid_orders(shop_orders).where(F.col("customer_id").isNotNull())
+              .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")))
+    j = regs.join(counts, "customer_id", "left")
+    return (j.groupBy("channel_id", "cohort_month")
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.count_if(F.col("n") >= 1).alias("customers_ordered"),
+                 F.count_if(F.col("n") >= 2).alias("customers_repeat")))
+
+
+VERSION_COLUMNS = ["name", "gender", "email", "phone", "country", "registration_date",
+                   "acquisition_channel_id"]
+
+
+def conflicting_customer_versions(customers: DataFrame) -> DataFrame:
+    """Customer ids with several distinct rows and the columns in which those rows differ.
+
+    A column differs when its non-NULL values are not all equal (min differs
+    from max) or when it is NULL in some rows and not in others; this needs
+    no distinct aggregates.
+    """
+    rows = customers.distinct()
+    aggs = [F.count(F.lit(1)).alias("versions")]
+    for c in VERSION_COLUMNS:
+        aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"), F.count(c).alias(f"_n_{c}")]
+    g = rows.groupBy("customer_id").agg(*aggs).where(F.col("versions") >= 2)
+    differs = [F.when((F.col(f"_min_{c}") != F.col(f"_max_{c}"))
+                      | ((F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < F.col("versions"))), F.lit(c))
+               for c in sorted(VERSION_COLUMNS)]
+    return g.select("customer_id", "versions", F.array_compact(F.array(*differs)).alias("columns_differing"))
+
+
+def identity_keys(customers: DataFrame, changes: DataFrame) -> DataFrame:
+    """(customer_id, key) edges: normalized e-mail and phone digits of every customer row
+    and every insert or update in the change feed."""
+    from emporium.functions.text import digits_only
+
+    cols = ["customer_id", "email", "phone"]
+    rows = customers.select(*cols).unionByName(
+        changes.where(F.col("op").isin("insert", "update")).select(*cols))
+    email = F.lower(F.trim("email"))
+    digits = digits_only("phone")
+    keys = F.array_compact(F.array(
+        F.when(F.length(email) > 0, F.concat(F.lit("e:"), email)),
+        F.when(F.length(digits) >= 6, F.concat(F.lit("p:"), digits))))
+    return rows.select("customer_id", F.explode(keys).alias("key")).distinct()
+
+
+def connected_identities(edges: DataFrame) -> DataFrame:
+    """Connected groups of ids that share a key: ``customer_id, identity_id, identity_size``.
+
+    Minimum-label propagation over the id-key graph: every key takes the
+    smallest label of its ids, every id the smallest label of its keys, until
+    no label changes (as many rounds as the longest chain between ids).  Each
+    round is checkpointed to the shared checkpoint folder so lineage stays
+    short and a lost executor replays one round, not all of them.
+    """
+    from emporium.session import ensure_checkpoint_dir
+
+    spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
+    edges = edges.checkpoint()
+    labels = edges.groupBy("customer_id").agg(F.min("customer_id").alias("label")).checkpoint()
+    while True:
+        key_label = (edges.join(labels, "customer_id")
+                          .groupBy("key").agg(F.min("label").alias("key_label")))
+        proposed = (edges.join(key_label, "key")
+                         .groupBy("customer_id").agg(F.min("key_label").alias("proposed")))
+        updated = (labels.join(proposed, "customer_id")
+                         .select("customer_id", F.least("label", "proposed").alias("label"),
+                                 (F.col("proposed") < F.col("label")).alias("changed"))
+                         .checkpoint())
+        labels = updated.select("customer_id", "label")
+        if updated.where("changed").limit(1).count() == 0:
+            break
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("identity_size"))
+    return (labels.join(sizes, "label")
+                  .select("customer_id", F.col("label").alias("identity_id"), "identity_size"))
+
+
+def customer_identity_resolution(customers: DataFrame, changes: DataFrame) -> DataFrame:
+    return connected_identities(identity_keys(customers, changes))
+
+
+# DuckDB statements of the analyses.
+REGISTRATIONS_SQL = """(
+  SELECT r.customer_id, r.reg AS registration_date, ch.channel_id, ch.channel_name
+  FROM (SELECT customer_id, min(registration_date) AS reg,
+               min(acquisition_channel_id) FILTER (WHERE registration_date = mreg) AS ch
+        FROM (SELECT *, min(registration_date) OVER (PARTITION BY customer_id) AS mreg FROM customers)
+        GROUP BY customer_id) r
+  LEFT JOIN customer_acquisition_channels ch ON ch.channel_id = r.ch)"""
+
+ACQUISITION_TRENDS_SQL = f"""
+WITH m AS (SELECT channel_id, channel_name,
+                  CAST(date_trunc('month', timezone('UTC', registration_date)) AS DATE) AS month,
+                  count(*) AS new_customers
+           FROM {REGISTRATIONS_SQL} GROUP BY 1, 2, 3)
+SELECT channel_id, channel_name, month, new_customers,
+       sum(new_customers) OVER (PARTITION BY channel_id ORDER BY month) AS cumulative_customers
+FROM m
+"""
+
+CHANNEL_COHORT_RETENTION_SQL = f"""
+WITH n AS (SELECT customer_id, count(*) AS n FROM (SELECT DISTINCT * FROM shop_orders)
+           WHERE customer_id IS NOT NULL AND lower(trim(order_status)) <> 'cancelled' GROUP BY 1)
+SELECT r.channel_id, CAST(date_trunc('month', timezone('UTC', r.registration_date)) AS DATE) AS cohort_month,
+       count(*) AS customers, count(*) FILTER (WHERE n.n >= 1) AS customers_ordered,
+       count(*) FILTER (WHERE n.n >= 2) AS customers_repeat
+FROM {REGISTRATIONS_SQL} r LEFT JOIN n USING (customer_id) GROUP BY 1, 2
+"""
+
+
+def _conflict_sql() -> str:
+    cols = sorted(VERSION_COLUMNS)
+    aggs = ", ".join(
+        f"(count(DISTINCT {c}) > 1 OR (count({c}) > 0 AND count({c}) < count(*))) AS d_{c}" for c in cols)
+    arr = ", ".join(f"CASE WHEN d_{c} THEN '{c}' END" for c in cols)
+    return f"""
+WITH g AS (SELECT customer_id, count(*) AS versions, {aggs}
+           FROM (SELECT DISTINCT * FROM customers) GROUP BY customer_id HAVING count(*) >= 2)
+SELECT customer_id, versions, list_filter([{arr}], lambda x: x IS NOT NULL) AS columns_differing FROM g
+"""
+
+
+CONFLICTING_CUSTOMER_VERSIONS_SQL = _conflict_sql()
+
+CUSTOMER_IDENTITY_RESOLUTION_SQL = r"""
+WITH RECURSIVE rows AS (
+    SELECT customer_id, email, phone FROM customers
+    UNION ALL SELECT customer_id, email, phone FROM customer_changes WHERE op IN ('insert', 'update')),
+keys AS (
+    SELECT DISTINCT customer_id, k FROM (
+        SELECT customer_id, CASE WHEN length(lower(trim(email))) > 0 THEN 'e:' || lower(trim(email)) END AS k FROM rows
+        UNION ALL
+        SELECT customer_id, CASE WHEN length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 6
+                                 THEN 'p:' || regexp_replace(phone, '[^0-9]', '', 'g') END FROM rows)
+    WHERE k IS NOT NULL),
+pairs AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM keys a JOIN keys b USING (k)),
+reach(a, b) AS (SELECT a, b FROM pairs UNION SELECT r.a, p.b FROM reach r JOIN pairs p ON r.b = p.a)
+SELECT a AS customer_id, min(b) AS identity_id, count(DISTINCT b) AS identity_size FROM reach GROUP BY a
+"""
+
+
+def acquisition_trends_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ShopTables(spark, source_dir)
+    return acquisition_trends(t.customers, t.customer_acquisition_channels).select(
+        "channel_id", "channel_name", "month", "new_customers", "cumulative_customers")
+
+
+def channel_cohort_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ShopTables(spark, source_dir)
+    return channel_cohort_retention(t.customers, t.customer_acquisition_channels, t.shop_orders)
+
+
+def conflicting_customer_versions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return conflicting_customer_versions(ShopTables(spark, source_dir).customers)
+
+
+def customer_identity_resolution_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ShopTables(spark, source_dir)
+    return customer_identity_resolution(t.customers, t.customer_changes)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from emporium.functions.money import MONEY_SUM, line_amount, money_sum, money_sum_or_zero
 from emporium.functions.text import norm_upper
-from emporium.operators.dedupe import one_per_key
+from emporium.operators.dedupe import earliest_per_key, one_per_key
 from emporium.operators.hierarchy import ancestor_pairs, category_roots
 from emporium.operators.ranking import top_k_per_group
 from emporium.operators.versions import current_versions
+from emporium.plans.availability import FIRST_DELIVERIES_SQL
 from emporium.plans.sales import (SALE_LINES_SQL, VALID_ORDERS_SQL, lines_once, orders_once,
                                   sale_lines, valid_orders)
 from emporium.plans.star import (CATEGORY_ROOTS_SQL, CURRENT_PRODUCTS_SQL, ORDERS_ONCE_SQL,
@@ -225,8 +226,8 @@ def _pair_support(op: DataFrame) -> DataFrame:
 def cart_to_order_conversion(cart_events: DataFrame, order_items: DataFrame,
                              shop_orders: DataFrame) -> DataFrame:
     """Per product: add-to-cart events against ordered lines of non-cancelled orders."""
-    adds = (cart_events.where((F.col("event_type") == "add_to_cart") & F.col("product_id").isNotNull())
-            .select("event_id", "product_id").distinct()
+    adds = (earliest_per_key(cart_events, "event_id", "ingested_at")
+            .where((F.col("event_type") == "add_to_cart") & F.col("product_id").isNotNull())
             .groupBy("product_id").agg(F.count(F.lit(1)).alias("cart_adds")))
     orders = valid_orders(shop_orders).select("order_id")
     lines = (lines_once(order_items.where(F.col("product_id").isNotNull()), "product_id")
@@ -342,7 +343,7 @@ FROM p ORDER BY support DESC, product_a, product_b LIMIT 100
 """
 
 CART_TO_ORDER_CONVERSION_SQL = f"""
-WITH a AS (SELECT product_id, count(DISTINCT event_id) AS cart_adds FROM cart_events
+WITH a AS (SELECT product_id, count(*) AS cart_adds FROM ({FIRST_DELIVERIES_SQL})
            WHERE event_type = 'add_to_cart' AND product_id IS NOT NULL GROUP BY 1),
 l AS (SELECT l.product_id, count(*) AS order_lines
       FROM (SELECT DISTINCT * FROM order_items WHERE product_id IS NOT NULL) l
