@@ -18,6 +18,6 @@ def assign_identity(df: DataFrame, order: list[str], base: Column, out: str) ->
     ``base`` is typically the table's current maximum key as a scalar subquery.
     """
     keyed = df.withColumn("_id_key", F.struct(*[F.col(c) for c in order]))
-    ranked = count_smaller(keyed, "_id_key", "_id_before")
+    ranked = count_smaller(keyed, "_id_key", "_id_before", unique=True)
     return (ranked.withColumn(out, (F.coalesce(base, F.lit(0)) + F.col("_id_before") + 1).cast("bigint"))
                   .drop("_id_key", "_id_before"))

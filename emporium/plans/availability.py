@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from emporium.functions.text import norm_lower
 from emporium.operators.dedupe import earliest_per_key, one_per_key
+from emporium.operators.sequence import neighbours
 from emporium.sources.tables import ShopTables
 
 OUT_OF_STOCK = "out of stock"
@@ -18,16 +19,18 @@ def status_intervals(logs: DataFrame, horizon: dt.datetime | None = None) -> Dat
     """Distinct logs as intervals ``[valid_from, valid_to)`` per product, ordered by (time, log_id).
 
     The last interval ends at ``horizon`` (open when ``horizon`` is None).
-    ``prev_status`` is the status of the product's previous log.
+    ``prev_status`` is the status of the product's previous log.  Neighbours
+    are found per (product, month) so a product with many logs is spread over
+    many tasks.
     """
     rows = one_per_key(logs, "log_id").withColumn("status", norm_lower("status"))
-    w = Window.partitionBy("product_id").orderBy("log_time", "log_id")
-    end = F.lead("log_time").over(w)
+    linked = neighbours(rows, "product_id", ["log_time", "log_id"], F.date_trunc("month", "log_time"),
+                        next_cols={"valid_to": "log_time"}, prev_cols={"prev_status": "status"})
+    end = F.col("valid_to")
     if horizon is not None:
         end = F.coalesce(end, F.to_timestamp(F.lit(horizon.isoformat(sep=" "))))
-    return rows.select("log_id", "product_id", "status",
-                       F.col("log_time").alias("valid_from"), end.alias("valid_to"),
-                       F.lag("status").over(w).alias("prev_status"))
+    return linked.select("log_id", "product_id", "status",
+                         F.col("log_time").alias("valid_from"), end.alias("valid_to"), "prev_status")
 
 
 def stockout_durations(logs: DataFrame, horizon: dt.datetime = HORIZON) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from emporium.operators.sequence import neighbours
 from emporium.operators.versions import effective_time
 from emporium.sources.tables import ShopTables
 
@@ -11,10 +12,8 @@ PRODUCT_COLUMNS = ["product_id", "name", "description", "price", "category_id",
                    "updated_at"]
 
 # Order of versions of one product: effective time, then the remaining columns
-# so that equal effective times still give one order.
-def _version_order() -> list[Column]:
-    return [F.col("valid_from"), F.col("updated_at").asc_nulls_first(), F.col("created_at"),
-            F.col("price"), F.col("category_id"), F.col("name"), F.col("description")]
+# (ascending, NULLs first) so that equal effective times still give one order.
+VERSION_ORDER = ["valid_from", "updated_at", "created_at", "price", "category_id", "name", "description"]
 
 
 def versions(products: DataFrame) -> DataFrame:
@@ -22,10 +21,15 @@ def versions(products: DataFrame) -> DataFrame:
     return products.distinct().withColumn("valid_from", effective_time())
 
 
+def linked_versions(products: DataFrame) -> DataFrame:
+    """Versions with ``valid_to`` (the next version's start) and ``prev_from`` (the previous one's)."""
+    return neighbours(versions(products), "product_id", VERSION_ORDER, F.date_trunc("month", "valid_from"),
+                      next_cols={"valid_to": "valid_from"}, prev_cols={"prev_from": "valid_from"})
+
+
 def product_price_history(products: DataFrame) -> DataFrame:
     """One row per version with its validity interval; the latest is current."""
-    w = Window.partitionBy("product_id").orderBy(*_version_order())
-    v = versions(products).withColumn("valid_to", F.lead("valid_from").over(w))
+    v = linked_versions(products)
     return v.select("product_id", "price", "valid_from", "valid_to",
                     F.col("valid_to").isNull().alias("is_current"))
 
@@ -39,11 +43,9 @@ def order_line_price_audit(order_items: DataFrame, products: DataFrame) -> DataF
     condition evaluated within the equi-join), so each line meets exactly one
     version.
     """
-    w = Window.partitionBy("product_id").orderBy(*_version_order())
-    v = (versions(products)
-         .withColumn("_to", F.lead("valid_from").over(w))
-         .withColumn("_first", F.row_number().over(w) == 1)
-         .select("product_id", F.col("price").alias("list_price"), "valid_from", "_to", "_first"))
+    v = linked_versions(products).select(
+        "product_id", F.col("price").alias("list_price"), "valid_from", F.col("valid_to").alias("_to"),
+        F.col("prev_from").isNull().alias("_first"))
     lines = (order_items.where(F.col("price").isNotNull() & F.col("product_id").isNotNull())
              .select("order_item_id", "product_id", "price", "created_at").distinct())
     cond = ((lines["product_id"] == v["product_id"])
@@ -83,8 +85,8 @@ def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # DuckDB statements
 
-VERSION_ORDER_SQL = ("coalesce(updated_at, created_at), updated_at ASC NULLS FIRST, created_at, price, "
-                     "category_id, name, description")
+VERSION_ORDER_SQL = ("coalesce(updated_at, created_at), updated_at NULLS FIRST, created_at NULLS FIRST, "
+                     "price NULLS FIRST, category_id NULLS FIRST, name NULLS FIRST, description NULLS FIRST")
 
 PRODUCT_PRICE_HISTORY_SQL = f"""
 SELECT product_id, price, coalesce(updated_at, created_at) AS valid_from,
