@@ -149,7 +149,7 @@ def channel_cohort_retention(customers: DataFrame, channels: DataFrame,
 
     regs = registrations(customers, channels).select(
         "customer_id", "channel_id", month_start("registration_date").alias("cohort_month"))
-    counts = (valid_orders(shop_orders).where(F.col("customer_id").isNotNull())
+    counts = (valid_orders(shop_orders, "customer_id").where(F.col("customer_id").isNotNull())
               .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")))
     j = regs.join(counts, "customer_id", "left")
     return (j.groupBy("channel_id", "cohort_month")

@@ -99,7 +99,7 @@ def price_order_requests(api_requests: DataFrame, products: DataFrame, customers
         "request_id", "pos",
         F.when(is_integer(F.col("item"), "$.product_id"), get(F.col("item"), "$.product_id", "bigint")).alias("product_id"),
         F.when(is_integer(F.col("item"), "$.quantity"), get(F.col("item"), "$.quantity", "bigint")).alias("quantity"))
-    prices = current_versions(products).select("product_id", F.col("price").alias("unit_price"))
+    prices = current_versions(products, "price").select("product_id", F.col("price").alias("unit_price"))
     priced = items.join(prices, "product_id", "left")
     per_request = priced.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("n_items"),

@@ -51,19 +51,22 @@ def sales_rollup_cube(spark: SparkSession, shop_orders: DataFrame, order_items:
                       categories: DataFrame) -> DataFrame:
     """Sales by (channel, root category) with per-channel, per-category and grand totals.
 
-    Lines are first reduced to one row per (order, product) pair's keys; the
-    grouping sets then run on that with ``count(DISTINCT order_id)`` per set.
+    Lines are first reduced to one row per (order, product); the grouping sets
+    then run on that with ``count(DISTINCT order_id)`` per set.
     """
-    lines = sale_lines(shop_orders, order_items, order_columns=("customer_id",))
     chans = customer_channels(customers, channels).select("customer_id", "channel_id")
+    # The channel joins the orders (smaller than their lines) before the lines do.
+    orders = (valid_orders(shop_orders, "customer_id").select("order_id", "customer_id")
+              .join(chans, "customer_id", "left").select("order_id", "channel_id"))
+    priced = order_items.where(F.col("price").isNotNull() & F.col("product_id").isNotNull())
+    lines = (lines_once(priced, "product_id", "quantity", "price").join(orders, "order_id")
+             .withColumn("amount", line_amount("price", "quantity")))
+    # Pre-aggregate per (order, product) before the product attributes join.
+    per_order_product = (lines.groupBy("order_id", "channel_id", "product_id")
+                         .agg(F.sum("amount").alias("revenue"), F.sum("quantity").alias("units")))
     roots = product_categories_current(spark, products, categories).select(
         "product_id", "root_category_id")
-    # Pre-aggregate per (order, product) before the attribute joins.
-    per_order_product = (lines.groupBy("order_id", "customer_id", "product_id")
-                         .agg(F.sum("amount").alias("revenue"),
-                              F.sum("quantity").alias("units")))
-    keyed = (per_order_product.join(chans, "customer_id", "left")
-                              .join(roots, "product_id", "left"))
+    keyed = per_order_product.join(roots, "product_id", "left")
     agg = keyed.cube("channel_id", "root_category_id").agg(money_sum("revenue").alias("revenue"),
                    F.sum("units").cast("bigint").alias("units"),
                    F.count_distinct("order_id").alias("orders"),
@@ -83,7 +86,7 @@ def category_rollup_sales(spark: SparkSession, shop_orders: DataFrame, order_ite
     tree, whose size is bounded by categories times tree depth.
     """
     per_product = product_sales(shop_orders, order_items)
-    cat_of = current_versions(products).select("product_id", "category_id")
+    cat_of = current_versions(products, "category_id")
     own = (per_product.join(cat_of, "product_id")
            .groupBy("category_id")
            .agg(F.sum("revenue").alias("own_revenue"), F.sum("units").alias("own_units")))
@@ -123,7 +126,7 @@ def inventory_analysis(spark: SparkSession, inventory: DataFrame, products: Data
 
 def reconcile_order_totals(shop_orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Client total against the sum of priced lines, per order."""
-    orders = orders_once(shop_orders).select("order_id", "total_amount")
+    orders = orders_once(shop_orders, "total_amount").select("order_id", "total_amount")
     lines = (lines_once(order_items, "quantity", "price")
              .groupBy("order_id")
              .agg(F.sum(line_amount("price", "quantity")).alias("line_total"),
@@ -145,7 +148,7 @@ def stock_on_hand(inventory: DataFrame) -> DataFrame:
 
 def stock_check(shop_orders: DataFrame, order_items: DataFrame, inventory: DataFrame) -> DataFrame:
     """Open-order demand per product against stock on hand."""
-    open_orders = orders_once(shop_orders).where(F.col("status") == "pending").select("order_id")
+    open_orders = orders_once(shop_orders, "order_status").where(F.col("status") == "pending").select("order_id")
     demand = (lines_once(order_items.where(F.col("product_id").isNotNull()), "product_id", "quantity")
               .join(open_orders, "order_id", "left_semi")
               .groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("demand")))
@@ -164,7 +167,7 @@ def inventory_reorder_list(shop_orders: DataFrame, order_items: DataFrame, inven
     """Products whose stock is below the units sold in the window (default: last 90 days of 2024)."""
     lo = F.to_timestamp(F.lit(window[0].isoformat(sep=" ")))
     hi = F.to_timestamp(F.lit(window[1].isoformat(sep=" ")))
-    recent = (valid_orders(shop_orders)
+    recent = (valid_orders(shop_orders, "created_at")
               .where((F.col("created_at") >= lo) & (F.col("created_at") < hi))
               .select("order_id"))
     sold = (lines_once(order_items.where(F.col("product_id").isNotNull()), "product_id", "quantity")
@@ -179,7 +182,7 @@ def inventory_reorder_list(shop_orders: DataFrame, order_items: DataFrame, inven
 
 def order_products(shop_orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Distinct (order_id, product_id) of orders that are not cancelled."""
-    orders = valid_orders(shop_orders).select("order_id")
+    orders = valid_orders(shop_orders, "order_status").select("order_id")
     return (order_items.where(F.col("product_id").isNotNull())
             .select("order_id", "product_id")
             .repartition("order_id").distinct()
@@ -229,7 +232,7 @@ def cart_to_order_conversion(cart_events: DataFrame, order_items: DataFrame,
     adds = (earliest_per_key(cart_events, "event_id", "ingested_at")
             .where((F.col("event_type") == "add_to_cart") & F.col("product_id").isNotNull())
             .groupBy("product_id").agg(F.count(F.lit(1)).alias("cart_adds")))
-    orders = valid_orders(shop_orders).select("order_id")
+    orders = valid_orders(shop_orders, "order_status").select("order_id")
     lines = (lines_once(order_items.where(F.col("product_id").isNotNull()), "product_id")
              .join(orders, "order_id", "left_semi")
              .groupBy("product_id").agg(F.count(F.lit(1)).alias("order_lines")))

@@ -29,14 +29,22 @@ from emporium.sources.tables import ShopTables
 CANCELLED = "cancelled"
 
 
-def orders_once(shop_orders: DataFrame) -> DataFrame:
-    """Distinct orders (rows equal in ``order_id`` are copies) with ``status`` normalized."""
-    return one_per_key(shop_orders, "order_id").withColumn("status", norm_lower("order_status"))
+def orders_once(shop_orders: DataFrame, *columns: str) -> DataFrame:
+    """Distinct orders (rows equal in ``order_id`` are copies) with ``status`` normalized.
+
+    With ``columns`` only those columns (plus the key and status) are read and
+    deduplicated: projecting copies leaves copies, so the result is the same
+    and the scan is pruned.
+    """
+    rows = shop_orders
+    if columns:
+        rows = shop_orders.select(*dict.fromkeys(["order_id", "order_status", *columns]))
+    return one_per_key(rows, "order_id").withColumn("status", norm_lower("order_status"))
 
 
-def valid_orders(shop_orders: DataFrame) -> DataFrame:
+def valid_orders(shop_orders: DataFrame, *columns: str) -> DataFrame:
     """Distinct orders whose normalized status is not 'cancelled'."""
-    return orders_once(shop_orders).where(F.col("status") != CANCELLED)
+    return orders_once(shop_orders, *columns).where(F.col("status") != CANCELLED)
 
 
 def lines_once(order_items: DataFrame, *columns: str) -> DataFrame:
@@ -60,7 +68,7 @@ def sale_lines(shop_orders: DataFrame, order_items: DataFrame,
     """
     priced = order_items.where(F.col("price").isNotNull() & F.col("product_id").isNotNull())
     lines = lines_once(priced, "product_id", "quantity", "price")
-    orders = valid_orders(shop_orders).select(
+    orders = valid_orders(shop_orders, *order_columns).select(
         "order_id", *[F.col(c).alias("order_created_at") if c == "created_at" else F.col(c)
                       for c in order_columns])
     return (lines.join(orders, "order_id")
@@ -97,7 +105,7 @@ def sales_performance(shop_orders: DataFrame, order_items: DataFrame) -> DataFra
 
 def monthly_average_order_value(shop_orders: DataFrame) -> DataFrame:
     """Mean client total per calendar month number (years pooled), non-cancelled orders."""
-    return (valid_orders(shop_orders)
+    return (valid_orders(shop_orders, "total_amount", "created_at")
             .where(F.col("total_amount").isNotNull())
             .groupBy(F.month("created_at").alias("month_number"))
             .agg(F.count(F.lit(1)).alias("orders"),
@@ -106,7 +114,7 @@ def monthly_average_order_value(shop_orders: DataFrame) -> DataFrame:
 
 def new_vs_returning_revenue(shop_orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Monthly revenue split into customers' first ordering month and later months."""
-    orders = valid_orders(shop_orders).where(F.col("customer_id").isNotNull())
+    orders = valid_orders(shop_orders, "customer_id", "created_at").where(F.col("customer_id").isNotNull())
     first_month = orders.groupBy("customer_id").agg(
         F.min(month_start("created_at")).alias("first_month"))
     per_order = (order_sales(shop_orders, order_items)
@@ -123,7 +131,7 @@ def new_vs_returning_revenue(shop_orders: DataFrame, order_items: DataFrame) ->
 
 def customer_orders(shop_orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Non-cancelled orders with a customer, each with its revenue (0 without priced lines)."""
-    orders = (valid_orders(shop_orders).where(F.col("customer_id").isNotNull())
+    orders = (valid_orders(shop_orders, "customer_id", "created_at").where(F.col("customer_id").isNotNull())
               .select("order_id", "customer_id", "created_at"))
     revenue = order_sales(shop_orders, order_items).select("order_id", "revenue")
     return (orders.join(revenue, "order_id", "left")
