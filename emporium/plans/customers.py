@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from emporium.functions.phones import country_key, dial_code_lookup, prefixed_phone
 from emporium.functions.text import first_last_name
 from emporium.functions.dates import month_start
+from emporium.operators.joins import small_side
 from emporium.sources.lake import lake_path, replace_and_read
 from emporium.sources.tables import ShopTables
 
@@ -26,10 +27,11 @@ def curate_customers(customers: DataFrame, dial_codes: DataFrame, dedupe: bool =
     Exact duplicate rows count once (``dedupe=False`` keeps them).  Names are
     split into first and last token; phones without '+' get the dial code of
     their country (country matched after removing trailing spaces).  The
-    dial-code lookup has one row per country code, so it is broadcast.
+    dial-code lookup has one row per country code, so it is broadcast when
+    its size check allows.
     """
     rows = customers.distinct() if dedupe else customers
-    lookup = F.broadcast(dial_code_lookup(dial_codes))
+    lookup = small_side(dial_code_lookup(dial_codes))
     joined = rows.join(lookup, country_key(rows["country"]) == lookup["code"], "left")
     first, last = first_last_name(joined["name"])
     return joined.select(
@@ -45,9 +47,9 @@ def dim_customers(curated: DataFrame, channels: DataFrame, run_ts: dt.datetime)
 
     An unknown or NULL channel id keeps the row with NULL channel columns.
     ``created_at`` is ``run_ts`` truncated to whole seconds, equal in all rows.
-    Channels are a short fixed list, so they are broadcast.
+    Channels are a short list, broadcast when their size check allows.
     """
-    ch = F.broadcast(channels.select(
+    ch = small_side(channels.select(
         "channel_id", "category", "channel_name", "description",
         F.col("created_at").alias("acq_channel_created_at")))
     joined = curated.join(ch, curated["acquisition_channel_id"] == ch["channel_id"], "left")
@@ -125,7 +127,7 @@ def registrations(customers: DataFrame, channels: DataFrame) -> DataFrame:
         F.col("acquisition_channel_id").isNull().alias("no_channel"),
         F.col("acquisition_channel_id").alias("ch"))).alias("m"))
     regs = first.select("customer_id", F.col("m.reg").alias("registration_date"), F.col("m.ch").alias("ch"))
-    known = F.broadcast(channels.select(F.col("channel_id").alias("ch"), "channel_name",
+    known = small_side(channels.select(F.col("channel_id").alias("ch"), "channel_name",
                                         F.col("channel_id")))
     return (regs.join(known, "ch", "left")
                 .select("customer_id", "registration_date", "channel_id", "channel_name"))

@@ -14,6 +14,7 @@ from emporium.functions.bodies import (field_text, first_key, get, is_array, is_
                                        is_string, parse_body)
 from emporium.operators.dedupe import one_per_key
 from emporium.operators.identity import assign_identity
+from emporium.operators.joins import small_side
 from emporium.operators.versions import current_versions
 from emporium.sources.lake import lake_path, read_written, write_table
 from emporium.sources.tables import ShopTables
@@ -286,7 +287,7 @@ def signup_rows(api_requests: DataFrame, customers: DataFrame, channels: DataFra
                        *[e.alias(c) for c, e in fields.items()],
                        channel.alias("acquisition_channel_id"), channel_kind_null.alias("_no_channel"),
                        get(v, "$.registration_date", "timestamp").alias("registration_date"))
-    rows = rows.join(F.broadcast(known), F.col("acquisition_channel_id") == F.col("_ch"), "left")
+    rows = rows.join(small_side(known), F.col("acquisition_channel_id") == F.col("_ch"), "left")
     too_long = F.lit(False)
     for c, n in SIGNUP_WIDTHS.items():
         too_long = too_long | F.coalesce(F.length(c) > n, F.lit(False))
