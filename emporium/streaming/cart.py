@@ -33,24 +33,47 @@ def landed_stream(spark: SparkSession, landed_path: str) -> DataFrame:
     return file_stream(spark, landed_path, LANDED_SCHEMA)
 
 
-def session_aggregates(events: DataFrame) -> DataFrame:
-    return events.groupBy("session_id").agg(
+def session_product_parts(events: DataFrame) -> DataFrame:
+    """Partial session measures per (session, product) - NULL product included.
+
+    The stream keeps state per (session, product), never a growing collection
+    per session: a session with a very large share of the events spreads its
+    state over many keys, and each key's row has a fixed size.
+    """
+    return events.groupBy("session_id", "product_id").agg(
         F.min("customer_id").alias("customer_id"),
         F.min("event_time").alias("session_start"),
         F.max("event_time").alias("session_end"),
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("event_type") == "add_to_cart").alias("adds"),
         F.count_if(F.col("event_type") == "remove_from_cart").alias("removes"),
-        (F.count_if(F.col("event_type") == "checkout") > 0).alias("checked_out"),
-        F.collect_set("product_id").alias("_products"))
+        (F.count_if(F.col("event_type") == "checkout") > 0).alias("checked_out"))
+
+
+def sessions_from_parts(parts: DataFrame) -> DataFrame:
+    """Roll the per-(session, product) rows up to one row per session.
+
+    Each part row stands for one distinct product of its session (or for the
+    events without a product), so distinct products are the non-NULL part
+    keys.  The roll-up is a map-side combined aggregate.
+    """
+    return parts.groupBy("session_id").agg(
+        F.min("customer_id").alias("customer_id"),
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("events").alias("events"),
+        F.sum("adds").alias("adds"),
+        F.sum("removes").alias("removes"),
+        F.bool_or("checked_out").alias("checked_out"),
+        F.count("product_id").alias("distinct_products"))
 
 
 def cart_sessions(spark: SparkSession, landed_path: str, result_path: str, checkpoint: str) -> DataFrame:
-    upsert_stream(session_aggregates(landed_stream(spark, landed_path)), result_path, checkpoint,
-                  ["session_id"])
-    return read_result(spark, result_path).select(
+    upsert_stream(session_product_parts(landed_stream(spark, landed_path)), result_path, checkpoint,
+                  ["session_id", "product_id"])
+    return sessions_from_parts(read_result(spark, result_path)).select(
         "session_id", "customer_id", "session_start", "session_end", "events", "adds", "removes",
-        "checked_out", F.size("_products").cast("bigint").alias("distinct_products"))
+        "checked_out", "distinct_products")
 
 
 def hourly_counts(spark: SparkSession, landed_path: str, result_path: str, checkpoint: str) -> DataFrame:

@@ -51,3 +51,29 @@ def test_landing_resumes_from_checkpoint_without_duplicates(spark):
     # Replaying the same files again (a restart without progress) adds nothing.
     cart.land_cart_events(spark, incoming, landed, chk, max_files_per_trigger=1)
     assert spark.read.parquet(landed).count() == got.count()
+
+
+def test_session_parts_roll_up_to_session_measures(spark):
+    """Per-(session, product) parts give the same session row as aggregating the session at once."""
+    import datetime as dt
+
+    t0 = dt.datetime(2024, 1, 1)
+    # Made-up events: one busy session over many products, NULL products and a guest session.
+    rows = [("s1", 7, p % 40, "add_to_cart", t0 + dt.timedelta(minutes=p)) for p in range(200)]
+    rows += [("s1", None, None, "checkout", t0 + dt.timedelta(hours=5)),
+             ("s1", 3, 5, "remove_from_cart", t0 - dt.timedelta(minutes=1)),
+             ("s2", None, None, "view", t0), ("s2", None, 9, "add_to_cart", t0)]
+    events = spark.createDataFrame(
+        rows, "session_id string, customer_id bigint, product_id bigint, event_type string, event_time timestamp")
+    got = {r["session_id"]: r.asDict() for r in
+           cart.sessions_from_parts(cart.session_product_parts(events)).collect()}
+    for sid in ("s1", "s2"):
+        mine = [r for r in rows if r[0] == sid]
+        customers = [r[1] for r in mine if r[1] is not None]
+        want = {"session_id": sid, "customer_id": min(customers) if customers else None,
+                "session_start": min(r[4] for r in mine), "session_end": max(r[4] for r in mine),
+                "events": len(mine), "adds": sum(r[3] == "add_to_cart" for r in mine),
+                "removes": sum(r[3] == "remove_from_cart" for r in mine),
+                "checked_out": any(r[3] == "checkout" for r in mine),
+                "distinct_products": len({r[2] for r in mine if r[2] is not None})}
+        assert got[sid] == want
