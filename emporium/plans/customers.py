@@ -160,6 +160,65 @@ def channel_cohort_retention(customers: DataFrame, channels: DataFrame,
                  F.count_if(F.col("n") >= 2).alias("customers_repeat")))
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def reorder_gaps(shop_orders: DataFrame) -> DataFrame:
+    """Per ordering customer: orders, first and last order time, and the typical gap.
+
+    The typical reorder gap is the mean time between consecutive orders,
+    (last - first) / (orders - 1), so it needs only a count, a minimum and a
+    maximum per customer: one map-side combined aggregate, no per-customer
+    window, and a customer with a very large share of the orders costs no
+    more than any other.  Customers with a single order have no gap (NULL).
+    """
+    from emporium.plans.sales import valid_orders
+
+    orders = (valid_orders(shop_orders, "customer_id", "created_at")
+              .where(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull()))
+    per = orders.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.min("created_at").alias("first_order_at"),
+        F.max("created_at").alias("last_order_at"))
+    span = F.unix_micros("last_order_at") - F.unix_micros("first_order_at")
+    return per.withColumn(
+        "reorder_gap_days",
+        F.when(F.col("orders") >= 2, span / F.lit(MICROS_PER_DAY) / (F.col("orders") - 1)))
+
+
+def customer_churn_risk(customers: DataFrame, channels: DataFrame, shop_orders: DataFrame,
+                        as_of: dt.datetime | None = None) -> DataFrame:
+    """Per acquisition channel: repeat customers and those overdue for their next order.
+
+    A repeat customer (two or more orders that are not cancelled) is at risk
+    when the time since their last order exceeds their own typical reorder
+    gap.  ``as_of`` defaults to the latest order time in the data, so the
+    report is reproducible from the tables alone.  The comparison is made in
+    whole microseconds, since * (orders - 1) > last - first, so it is exact.
+    Customers missing from the customers table fall under a NULL channel.
+    """
+    from emporium.plans.sales import valid_orders
+
+    gaps = reorder_gaps(shop_orders).where(F.col("orders") >= 2)
+    if as_of is None:
+        as_of_col = valid_orders(shop_orders, "created_at").select(F.max("created_at")).scalar()
+    else:
+        as_of_col = F.to_timestamp(F.lit(as_of.isoformat(sep=" ")))
+    since = F.unix_micros(as_of_col) - F.unix_micros("last_order_at")
+    span = F.unix_micros("last_order_at") - F.unix_micros("first_order_at")
+    flagged = gaps.withColumn("at_risk", since * (F.col("orders") - 1) > span)
+    regs = registrations(customers, channels).select("customer_id", "channel_id", "channel_name")
+    return (flagged.join(regs, "customer_id", "left")
+            .groupBy("channel_id", "channel_name")
+            .agg(F.count(F.lit(1)).alias("repeat_customers"),
+                 F.count_if("at_risk").alias("at_risk_customers"),
+                 F.avg("reorder_gap_days").alias("avg_reorder_gap_days"))
+            .withColumn("at_risk_share",
+                        (F.col("at_risk_customers") / F.col("repeat_customers")).cast("double"))
+            .select("channel_id", "channel_name", "repeat_customers", "at_risk_customers",
+                    "at_risk_share", "avg_reorder_gap_days"))
+
+
 VERSION_COLUMNS = ["name", "gender", "email", "phone", "country", "registration_date",
                    "acquisition_channel_id"]
 
@@ -263,6 +322,24 @@ FROM {REGISTRATIONS_SQL} r LEFT JOIN n USING (customer_id) GROUP BY 1, 2
 """
 
 
+# Repeat customers per acquiring channel and those whose time since their last order exceeds their
+# mean reorder gap, as of the latest order time.
+CUSTOMER_CHURN_RISK_SQL = f"""
+WITH v AS (SELECT * FROM (SELECT DISTINCT * FROM shop_orders) WHERE lower(trim(order_status)) <> 'cancelled'),
+o AS (SELECT customer_id, created_at FROM v WHERE customer_id IS NOT NULL AND created_at IS NOT NULL),
+c AS (SELECT customer_id, count(*) AS n, epoch_us(min(created_at)) AS f, epoch_us(max(created_at)) AS l
+      FROM o GROUP BY 1 HAVING count(*) >= 2),
+g AS (SELECT customer_id, (l - f) / 86400000000.0 / (n - 1) AS gap,
+             ((SELECT epoch_us(max(created_at)) FROM v) - l) * (n - 1) > (l - f) AS at_risk
+      FROM c)
+SELECT r.channel_id, r.channel_name, count(*) AS repeat_customers,
+       count(*) FILTER (WHERE at_risk) AS at_risk_customers,
+       CAST(count(*) FILTER (WHERE at_risk) AS DOUBLE) / count(*) AS at_risk_share,
+       avg(gap) AS avg_reorder_gap_days
+FROM g LEFT JOIN {REGISTRATIONS_SQL} r USING (customer_id)
+GROUP BY 1, 2
+"""
+
 def _conflict_sql() -> str:
     cols = sorted(VERSION_COLUMNS)
     aggs = ", ".join(
@@ -305,6 +382,11 @@ def channel_cohort_retention_job(spark: SparkSession, source_dir: str) -> DataFr
     return channel_cohort_retention(t.customers, t.customer_acquisition_channels, t.shop_orders)
 
 
+def customer_churn_risk_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ShopTables(spark, source_dir)
+    return customer_churn_risk(t.customers, t.customer_acquisition_channels, t.shop_orders)
+
+
 def conflicting_customer_versions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return conflicting_customer_versions(ShopTables(spark, source_dir).customers)
 
