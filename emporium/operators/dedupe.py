@@ -1,10 +1,11 @@
 """Duplicate handling and latest-version selection.
 
 ``one_per_key`` relies on the table's promise that rows equal in the key are
-exact copies: one shuffle by the key followed by a whole-row hash aggregate
-gives one row per key, leaves the rows partitioned on the key for the joins
-and aggregates that follow, and lets filters on any column run before the
-shuffle.
+exact copies, so a whole-row distinct gives one row per key.  The distinct
+is a hash aggregate that combines copies in each task before its shuffle:
+a key copied into a large share of the rows costs one row per task, not a
+pile of rows in the task that owns the key.  Filters on any column run
+before the shuffle.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 def one_per_key(df: DataFrame, *key: str) -> DataFrame:
     """One row per key, for tables whose key-equal rows are copies."""
-    return df.repartition(*key).distinct()
+    return df.distinct()
 
 
 def latest_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:

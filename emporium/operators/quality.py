@@ -27,10 +27,12 @@ def missing_values(df: DataFrame, table: str, required: list[str]) -> DataFrame:
 def repeated_values(df: DataFrame, table: str, column: str) -> DataFrame:
     """``table_name, column_name, value, rows`` for values held by two or more distinct rows.
 
-    One shuffle by the column: the whole-row distinct and the count per value
-    both run inside that partitioning.
+    Both steps combine map-side: the whole-row distinct collapses copies in
+    each task before its shuffle (hashed on every column), and the count per
+    value is a partial aggregate, so a value held by a large share of the
+    rows never lands in one task as raw rows.
     """
-    distinct_rows = df.where(F.col(column).isNotNull()).repartition(column).distinct()
+    distinct_rows = df.where(F.col(column).isNotNull()).distinct()
     return (distinct_rows.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
             .where(F.col("rows") >= 2)
             .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),

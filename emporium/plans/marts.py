@@ -185,7 +185,7 @@ def order_products(shop_orders: DataFrame, order_items: DataFrame) -> DataFrame:
     orders = valid_orders(shop_orders, "order_status").select("order_id")
     return (order_items.where(F.col("product_id").isNotNull())
             .select("order_id", "product_id")
-            .repartition("order_id").distinct()
+            .distinct()
             .join(orders, "order_id", "left_semi"))
 
 

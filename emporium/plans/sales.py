@@ -6,10 +6,12 @@ Everything here starts from two relations:
 - ``sale_lines``: distinct order lines with a price and a product, of orders
   that are not cancelled.
 
-Both are hash-partitioned on ``order_id``: the order lines (the largest
-table) are filtered and pruned first, shuffled once by ``order_id``,
-deduplicated inside that partitioning and joined to the orders without a
-further exchange; per-order aggregates reuse the same partitioning too.
+The order lines (the largest table) are filtered and pruned to the needed
+columns before anything is shuffled.  Deduplication combines map-side and
+hashes on whole rows, so neither a heavily copied row nor an order with a
+very large number of lines lands in one task; joins and per-order
+aggregates then shuffle by ``order_id`` (aggregates after a partial,
+map-side step).
 """
 
 from __future__ import annotations
@@ -48,14 +50,16 @@ def valid_orders(shop_orders: DataFrame, *columns: str) -> DataFrame:
 
 
 def lines_once(order_items: DataFrame, *columns: str) -> DataFrame:
-    """Distinct order lines, hash-partitioned on ``order_id``.
+    """Distinct order lines.
 
-    Rows equal in ``order_item_id`` are copies, so deduplicating on
-    ``(order_id, order_item_id)`` after one shuffle by ``order_id`` removes
-    them and leaves the lines ready for a join on ``order_id``.
+    Rows equal in ``order_item_id`` are copies, so a whole-row distinct of the
+    needed columns removes them.  The distinct combines map-side and hashes
+    on every column, so an order with a very large number of lines is spread
+    over many tasks; the join on ``order_id`` that follows shuffles the
+    deduplicated lines, where adaptive execution can split an oversized order.
     """
     cols = list(dict.fromkeys(["order_item_id", "order_id", *columns]))
-    return order_items.select(*cols).repartition("order_id").distinct()
+    return order_items.select(*cols).distinct()
 
 
 def sale_lines(shop_orders: DataFrame, order_items: DataFrame,
