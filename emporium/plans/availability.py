@@ -20,11 +20,11 @@ def status_intervals(logs: DataFrame, horizon: dt.datetime | None = None) -> Dat
 
     The last interval ends at ``horizon`` (open when ``horizon`` is None).
     ``prev_status`` is the status of the product's previous log.  Neighbours
-    are found per (product, month) so a product with many logs is spread over
+    are found per (product, hour) so a product with many logs is spread over
     many tasks.
     """
     rows = one_per_key(logs, "log_id").withColumn("status", norm_lower("status"))
-    linked = neighbours(rows, "product_id", ["log_time", "log_id"], F.date_trunc("month", "log_time"),
+    linked = neighbours(rows, "product_id", ["log_time", "log_id"], F.date_trunc("hour", "log_time"),
                         next_cols={"valid_to": "log_time"}, prev_cols={"prev_status": "status"})
     end = F.col("valid_to")
     if horizon is not None:

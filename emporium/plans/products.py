@@ -23,7 +23,7 @@ def versions(products: DataFrame) -> DataFrame:
 
 def linked_versions(products: DataFrame) -> DataFrame:
     """Versions with ``valid_to`` (the next version's start) and ``prev_from`` (the previous one's)."""
-    return neighbours(versions(products), "product_id", VERSION_ORDER, F.date_trunc("month", "valid_from"),
+    return neighbours(versions(products), "product_id", VERSION_ORDER, F.date_trunc("hour", "valid_from"),
                       next_cols={"valid_to": "valid_from"}, prev_cols={"prev_from": "valid_from"})
 
 
