@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from emporium.functions.text import norm_lower
 from emporium.operators.dedupe import earliest_per_key, one_per_key
-from emporium.operators.sequence import neighbours
+from emporium.operators.sequence import as_of, neighbours
 from emporium.sources.tables import ShopTables
 
 OUT_OF_STOCK = "out of stock"
@@ -48,22 +48,21 @@ def stockout_durations(logs: DataFrame, horizon: dt.datetime = HORIZON) -> DataF
 def lost_demand_during_stockouts(cart_events: DataFrame, logs: DataFrame) -> DataFrame:
     """Add-to-cart events made while the log in force for the product said 'out of stock'.
 
-    Events meet their product's status intervals through an equi-join on
-    ``product_id`` with the interval as a range condition.  A product has
-    few intervals, so adaptive skew handling can split a hot product's events
-    across tasks, each carrying that product's short interval list.
+    The log in force at an event is the product's latest log at or before the
+    event's time (ties by log id).  It is found with an as-of lookup over
+    events and logs ordered per (product, hour), so each event meets one log
+    and a product with many events and many logs is spread over its hours.
     """
     events = (earliest_per_key(cart_events, "event_id", "ingested_at")
               .where((F.col("event_type") == "add_to_cart") & F.col("product_id").isNotNull())
               .select("event_id", "product_id", "quantity", "event_time"))
-    iv = status_intervals(logs).where(F.col("status") == OUT_OF_STOCK).select(
-        F.col("product_id").alias("_p"), "valid_from", "valid_to")
-    cond = ((events["product_id"] == iv["_p"]) & (iv["valid_from"] <= events["event_time"])
-            & (iv["valid_to"].isNull() | (events["event_time"] < iv["valid_to"])))
-    return (events.join(iv, cond)
-                  .groupBy("product_id")
-                  .agg(F.count(F.lit(1)).alias("events"), F.sum("quantity").cast("bigint").alias("units")))
-
+    logs_once = (one_per_key(logs, "log_id").where(F.col("product_id").isNotNull())
+                 .select("product_id", "log_time", "log_id", norm_lower("status").alias("status")))
+    in_force = as_of(events, logs_once, "product_id", "event_time", "log_time", ["log_id"], ["status"],
+                     lambda t: F.date_trunc("hour", t))
+    return (in_force.where(F.col("status") == OUT_OF_STOCK)
+                    .groupBy("product_id")
+                    .agg(F.count(F.lit(1)).alias("events"), F.sum("quantity").cast("bigint").alias("units")))
 
 STOCKOUT_DURATIONS_SQL = """
 WITH l AS (SELECT log_id, product_id, lower(trim(status)) AS status, log_time,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from emporium.operators.sequence import neighbours
+from emporium.operators.sequence import as_of, neighbours
 from emporium.operators.versions import effective_time
 from emporium.sources.tables import ShopTables
 
@@ -38,26 +38,28 @@ def order_line_price_audit(order_items: DataFrame, products: DataFrame) -> DataF
     """Lines whose unit price differs from the list price valid when the line was created.
 
     Each version is valid from its effective time until the next version's;
-    the first version also covers everything before it.  Lines join their
-    product's versions on ``product_id`` plus that interval (a range
-    condition evaluated within the equi-join), so each line meets exactly one
-    version.
+    the first version also covers everything before it.  The version in
+    force at a line's creation comes from an as-of lookup over lines and
+    versions ordered per (product, hour), so each line meets one version and
+    a product with many lines and many versions is spread over its hours.
+    Lines older than every version of their product take its first version,
+    a table of one row per product.
     """
-    v = linked_versions(products).select(
-        "product_id", F.col("price").alias("list_price"), "valid_from", F.col("valid_to").alias("_to"),
-        F.col("prev_from").isNull().alias("_first"))
+    order = [c if c != "price" else "list_price" for c in VERSION_ORDER[1:]]
+    v = versions(products).withColumnRenamed("price", "list_price")
     lines = (order_items.where(F.col("price").isNotNull() & F.col("product_id").isNotNull())
              .select("order_item_id", "product_id", "price", "created_at").distinct())
-    cond = ((lines["product_id"] == v["product_id"])
-            & (v["_first"] | (v["valid_from"] <= lines["created_at"]))
-            & (v["_to"].isNull() | (lines["created_at"] < v["_to"])))
-    j = lines.join(v, cond)
-    return (j.where(lines["price"] != v["list_price"])
-             .select("order_item_id", lines["product_id"], F.col("price").alias("unit_price"),
-                     "list_price",
+    priced = as_of(lines, v, "product_id", "created_at", "valid_from", order, ["list_price", "valid_from"],
+                   lambda t: F.date_trunc("hour", t))
+    first = v.groupBy("product_id").agg(
+        F.min_by("list_price", F.struct("valid_from", *order)).alias("list_price"))
+    before_first = (priced.where(F.col("valid_from").isNull()).drop("list_price", "valid_from")
+                    .join(first, "product_id"))
+    j = priced.where(F.col("valid_from").isNotNull()).drop("valid_from").unionByName(before_first)
+    return (j.where(F.col("price") != F.col("list_price"))
+             .select("order_item_id", "product_id", F.col("price").alias("unit_price"), "list_price",
                      (F.col("price") - F.col("list_price")).cast("decimal(17,2)").alias("difference")))
 
-
 def search_products(products: DataFrame, term: str) -> DataFrame:
     """Distinct product rows whose lower-cased name contains the lower-cased term."""
     return (products.distinct()

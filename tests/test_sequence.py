@@ -1,4 +1,5 @@
-"""``neighbours`` equals lead/lag over the whole key, including across bucket edges."""
+"""``neighbours`` equals lead/lag over the whole key, and ``as_of`` a brute-force lookup of the
+version in force, including across bucket edges."""
 
 import datetime as dt
 
@@ -24,3 +25,30 @@ def test_neighbours_equal_plain_window(spark, rows):
     got = neighbours(df, "k", ["t", "id"], F.date_trunc("month", "t"),
                      next_cols={"nt": "t"}, prev_cols={"ps": "s"}).select("k", "t", "id", "s", "nt", "ps")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_as_of_matches_a_brute_force_lookup(spark):
+    from emporium.operators.sequence import as_of
+
+    t0 = dt.datetime(2024, 3, 1)
+    # A hot key with events and versions spread over many hours, ties on version time broken by a
+    # column that is sometimes NULL, an event at exactly a version's time, events before every version
+    # and a key with no versions at all.
+    versions = [("a", t0 + dt.timedelta(minutes=37 * i), i % 3 if i % 4 else None, f"v{i}") for i in range(60)]
+    versions += [("a", t0 + dt.timedelta(minutes=37 * 10), 9, "tie-late"), ("b", t0, None, "b0")]
+    events = [(n, "a", t0 + dt.timedelta(minutes=11 * n)) for n in range(-5, 220)]
+    events += [(1000, "a", t0 + dt.timedelta(minutes=370)), (1001, "b", t0 - dt.timedelta(hours=1)),
+               (1002, "c", t0), (1003, "b", t0 + dt.timedelta(days=3))]
+    vdf = spark.createDataFrame(versions, "k string, vt timestamp, o int, label string")
+    edf = spark.createDataFrame(events, "id int, k string, et timestamp")
+    got = {r["id"]: r["label"] for r in
+           as_of(edf, vdf, "k", "et", "vt", ["o"], ["label"], lambda c: F.date_trunc("hour", c)).collect()}
+
+    def rank(v):
+        return (v[1], v[2] is not None, v[2] if v[2] is not None else 0)
+
+    want = {}
+    for i, k, t in events:
+        past = [v for v in versions if v[0] == k and v[1] <= t]
+        want[i] = max(past, key=rank)[3] if past else None
+    assert got == want
