@@ -25,9 +25,11 @@ SIZES = (3, 4, 5)
 DIMENSIONS = 4
 # Each text is averaged with so many words of weight zero, so that one odd word does not decide a short text.
 BLANKS = 40
-EPOCHS = 6
+STEPS = 800
 BATCH = 64
 RATE = 0.02
+# What a weight is taken to have gathered before training; it holds back parts that few texts have.
+FLOOR = 1e-5
 # The softmax sees the mean enlarged, since one telling word is a small share of a text.
 SCALE = 100
 # The most clean and toxic labelled texts that the model learns from.
@@ -86,12 +88,15 @@ def fit(parts: list[np.ndarray], weights: list[np.ndarray], labels: np.ndarray)
     text has stay at zero, so unseen n-grams say nothing.
     """
     random = np.random.default_rng(1)
-    embeddings, gathered = np.zeros((PARTS, DIMENSIONS), np.float32), np.full(PARTS, 1e-6, np.float32)
+    embeddings, gathered = np.zeros((PARTS, DIMENSIONS), np.float32), np.full(PARTS, FLOOR, np.float32)
     softmax, constant = random.normal(0, 0.3, (DIMENSIONS, 2)), np.zeros(2)
     softmax_gathered, constant_gathered = np.full((DIMENSIONS, 2), 1e-6), np.full(2, 1e-6)
-    for _ in range(EPOCHS if len(set(labels.tolist())) == 2 else 0):
-        order = random.permutation(len(labels))
-        for rows in np.split(order, range(BATCH, len(order), BATCH)):
+    batches: list[np.ndarray] = []
+    if len(set(labels.tolist())) == 2:
+        while len(batches) < STEPS:
+            batches += np.split(random.permutation(len(labels)), range(BATCH, len(labels), BATCH))
+    for rows in batches[:STEPS]:
+        if len(rows):
             own, sizes = np.concatenate([parts[r] for r in rows]), np.array([len(parts[r]) for r in rows])
             weight = np.concatenate([weights[r] for r in rows])[:, None] * np.float32(SCALE)
             mean = np.add.reduceat(embeddings[own] * weight, np.cumsum(sizes) - sizes, axis=0)
