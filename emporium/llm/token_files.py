@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -60,15 +61,18 @@ class WordEncoder:
     def _encode_new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         marks = {mark: self._merge(mark) if mark else [] for mark in ("", ".", ",")}
         plain = [PLAIN.fullmatch(p) for p in pieces]
-        others = iter(self.tokenizer.encode_batch_fast([p for p, m in zip(pieces, plain) if not m],
+        words = [(m[1].lower(), m[2]) if m else None for m in plain]
+        merged = {word: self._merge(word) for word in {w[0] for w in words if w}}
+        others = iter(self.tokenizer.encode_batch_fast([p for p, w in zip(pieces, words) if not w],
                                                        add_special_tokens=False))
-        ids = [self._merge(m[1].lower()) + marks[m[2]] if m else next(others).ids for m in plain]
-        return np.array([i for own in ids for i in own], np.int32), np.array([len(own) for own in ids], np.int64)
+        ids = [merged[w[0]] + marks[w[1]] if w else next(others).ids for w in words]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum())), lengths
 
     def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each text."""
         pieces = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        ids, lengths = self.lexicon([p for own in pieces for p in own])
+        ids, lengths = self.lexicon(list(chain.from_iterable(pieces)))
         return ids, sums(lengths, np.cumsum([0, *map(len, pieces)]))
 
 
