@@ -34,6 +34,8 @@ FLOOR = 1e-5
 SCALE = 100
 # The most clean and toxic labelled texts that the model learns from.
 SAMPLE = (6000, 2500)
+# Weighing a text takes about a hundred times its size in memory.
+TRAINING_BYTES = 1 << 19
 
 
 def subwords(words: Words, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -122,7 +124,7 @@ def train(labelled: DataFrame) -> tuple[np.ndarray, float]:
     bound_batches(labelled.sparkSession)
 
     def weigh(batches):
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", TRAINING_BYTES):
             parts, weights, sizes = bags(part.column("text"))
             yield pa.RecordBatch.from_arrays([part.column("label"), list_array(parts, sizes, pa.int32()),
                                               list_array(weights.astype(np.float32), sizes, pa.float32())],
