@@ -68,7 +68,7 @@ def search_products(products: DataFrame, term: str) -> DataFrame:
 
 def lookup_products_by_key(products: DataFrame, keys: DataFrame, key: str = "product_id") -> DataFrame:
     """Product rows (as stored) whose key is among ``keys``; a repeated key returns its rows once."""
-    return products.join(keys.select(key).where(F.col(key).isNotNull()), key, "left_semi")
+    return products.join(keys.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_semi")
 
 
 def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:

@@ -12,6 +12,7 @@ copy in the run's scratch folder first.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from emporium.session import lake_root, new_run_dir
@@ -81,8 +82,15 @@ def rewrite_table(spark: SparkSession, path: str, new_contents: DataFrame,
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored under ``path``.
+
+    Only a missing or empty folder counts as absent.  Any other failure to read
+    it rises, since taking it for an absent table would load or drop rows twice.
+    """
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path)
         return True
-    except Exception:  # an absent or empty folder
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
