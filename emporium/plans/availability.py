@@ -53,7 +53,8 @@ def lost_demand_during_stockouts(cart_events: DataFrame, logs: DataFrame) -> Dat
     events and logs ordered per (product, hour), so each event meets one log
     and a product with many events and many logs is spread over its hours.
     """
-    events = (earliest_per_key(cart_events, "event_id", "ingested_at")
+    events = (earliest_per_key(cart_events.select("event_id", "ingested_at", "event_type", "product_id", "quantity", "event_time"),
+                               "event_id", "ingested_at")
               .where((F.col("event_type") == "add_to_cart") & F.col("product_id").isNotNull())
               .select("event_id", "product_id", "quantity", "event_time"))
     logs_once = (one_per_key(logs, "log_id").where(F.col("product_id").isNotNull())

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from emporium.operators.components import connected_components
 from emporium.functions.phones import country_key, dial_code_lookup, prefixed_phone
 from emporium.functions.text import first_last_name
 from emporium.functions.dates import month_start
@@ -260,30 +261,14 @@ def identity_keys(customers: DataFrame, changes: DataFrame) -> DataFrame:
 def connected_identities(edges: DataFrame) -> DataFrame:
     """Connected groups of ids that share a key: ``customer_id, identity_id, identity_size``.
 
-    Minimum-label propagation over the id-key graph: every key takes the
-    smallest label of its ids, every id the smallest label of its keys, until
-    no label changes (as many rounds as the longest chain between ids).  Each
-    round is checkpointed to the shared checkpoint folder so lineage stays
-    short and a lost executor replays one round, not all of them.
+    Every id links to the smallest id that shares a key with it, so a key held
+    by many ids adds one link for each, not one for each pair.
     """
-    from emporium.session import ensure_checkpoint_dir
-
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.groupBy("customer_id").agg(F.min("customer_id").alias("label")).checkpoint()
-    while True:
-        key_label = (edges.join(labels, "customer_id")
-                          .groupBy("key").agg(F.min("label").alias("key_label")))
-        proposed = (edges.join(key_label, "key")
-                         .groupBy("customer_id").agg(F.min("key_label").alias("proposed")))
-        updated = (labels.join(proposed, "customer_id")
-                         .select("customer_id", F.least("label", "proposed").alias("label"),
-                                 (F.col("proposed") < F.col("label")).alias("changed"))
-                         .checkpoint())
-        labels = updated.select("customer_id", "label")
-        if updated.where("changed").limit(1).count() == 0:
-            break
+    first = edges.groupBy("key").agg(F.min("customer_id").alias("first"))
+    found = connected_components(edges.join(first, "key"), "customer_id", "first")
+    labels = (edges.select("customer_id").distinct()
+                   .join(found, F.col("customer_id") == F.col("node"), "left")
+                   .select("customer_id", F.coalesce("component", "customer_id").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("identity_size"))
     return (labels.join(sizes, "label")
                   .select("customer_id", F.col("label").alias("identity_id"), "identity_size"))

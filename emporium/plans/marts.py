@@ -229,7 +229,8 @@ def _pair_support(op: DataFrame) -> DataFrame:
 def cart_to_order_conversion(cart_events: DataFrame, order_items: DataFrame,
                              shop_orders: DataFrame) -> DataFrame:
     """Per product: add-to-cart events against ordered lines of non-cancelled orders."""
-    adds = (earliest_per_key(cart_events, "event_id", "ingested_at")
+    adds = (earliest_per_key(cart_events.select("event_id", "ingested_at", "event_type", "product_id"),
+                               "event_id", "ingested_at")
             .where((F.col("event_type") == "add_to_cart") & F.col("product_id").isNotNull())
             .groupBy("product_id").agg(F.count(F.lit(1)).alias("cart_adds")))
     orders = valid_orders(shop_orders, "order_status").select("order_id")
