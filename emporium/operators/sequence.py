@@ -63,6 +63,20 @@ def neighbours(df: DataFrame, key: str, order: list[str], bucket: Column,
     return joined.drop(*helpers)
 
 
+def total_before(df: DataFrame, key: str, order: list[str], bucket: Column, value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the same key that come earlier in ``order`` (0 if none).
+
+    Keys must not be null; ``bucket`` is a prefix of the order, as for ``neighbours``.
+    """
+    rows = df.withColumn("_b", bucket)
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    before = F.sum("_sum").over(earlier(Window.partitionBy(key).orderBy("_b")))
+    offsets = (rows.groupBy(key, "_b").agg(F.sum(value).alias("_sum"))
+               .select(key, "_b", F.coalesce(before, F.lit(0)).alias("_before")))
+    own = F.sum(value).over(earlier(Window.partitionBy(key, "_b").orderBy(*order)))
+    return (rows.withColumn(out, F.coalesce(own, F.lit(0))).join(offsets, [key, "_b"])
+                .withColumn(out, F.col(out) + F.col("_before")).drop("_b", "_before"))
+
 
 def as_of(events: DataFrame, versions: DataFrame, key: str, event_time: str, version_time: str,
           version_order: list[str], carried: list[str], bucket: Callable[[Column], Column]) -> DataFrame:

@@ -14,7 +14,8 @@ from emporium.sources.tables import table_path
 
 TABLES = ("customer_acquisition_channels", "dial_codes", "product_categories", "products",
           "inventory", "customers", "shop_orders", "order_items", "api_requests",
-          "customer_changes", "cart_events", "availability_logs")
+          "customer_changes", "cart_events", "availability_logs", "marketing_campaigns", "marketing_expenses",
+          "shipments", "payments")
 
 
 def data_dir(name: str) -> str:
