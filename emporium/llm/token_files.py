@@ -179,7 +179,9 @@ def fetch_documents(spark: SparkSession, path: str, keys: DataFrame) -> DataFram
                 yield reader.read(own["key"].to_numpy(np.int64), int(before[shard]))
 
     asked = keys.select(F.coalesce(F.col(keys.columns[0]).cast("long"), F.lit(NO_KEY)).alias("key")).distinct()
-    found = (asked.mapInPandas(route, "shard long, key long").repartition("shard").sortWithinPartitions("shard", "key")
+    # Keys are small but what they lead to is not, so the number of tasks follows the shards.
+    found = (asked.mapInPandas(route, "shard long, key long").repartition(max(1, len(shards)), "shard")
+                  .sortWithinPartitions("shard", "key")
                   .mapInPandas(read, "key long, start long, ids binary"))
     return found.withColumn("key", F.when(F.col("key") != NO_KEY, F.col("key")))
 
