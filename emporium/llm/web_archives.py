@@ -1,7 +1,7 @@
 """Web archives (WARC 1.1) that store equal payloads once.
 
-Only record headers are shuffled by payload digest to find the original of each
-payload, the record with the smallest id.  Every other record with the payload
+Record headers are grouped by payload digest to find the original of each
+payload, the record with the smallest id, and records are joined to it.  Every other record with the payload
 becomes a ``revisit`` that names the original and holds no payload.
 
 Archives are text files of UTF-8 written by Spark, so failed tasks leave
