@@ -4,10 +4,16 @@ Bodies are parsed once into VARIANT values.  Requests are taken in
 (received_at, request_id) order; new keys continue after the target
 table's maximum key in that order (``assign_identity``), so results do not
 depend on partitioning or retries.
+
+All jobs work on one raw layer, a folder with the shop's tables, and decide
+every request once (``decide_once``).  One job at a time may write a layer; a
+job that stopped halfway is run again before another one starts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from emporium.functions.bodies import (field_text, first_key, get, is_array, is_integer, is_object,
@@ -16,8 +22,10 @@ from emporium.operators.dedupe import one_per_key
 from emporium.operators.identity import assign_identity
 from emporium.operators.joins import small_side
 from emporium.operators.versions import current_versions
-from emporium.sources.lake import lake_path, read_written, write_table
+from emporium.session import ensure_checkpoint_dir, new_run_dir
+from emporium.sources.lake import lake_path, read_written, rewrite_table, table_exists, write_table
 from emporium.sources.tables import ShopTables
+from emporium.specs import spec
 
 REQUEST_ORDER = ["received_at", "request_id"]
 
@@ -52,6 +60,64 @@ def _max_of(df: DataFrame, column: str) -> Column:
     return df.select(F.max(column)).scalar()
 
 
+# ---------------------------------------------------------------------------
+# The raw layer that requests change
+
+# Requests may order more than the source's columns hold.
+WIDE_COLUMNS = {"total_amount": "decimal(22,2)", "quantity": "bigint"}
+
+
+def copy_tables(tables: ShopTables, raw: str, *names: str) -> None:
+    """Start a raw layer from source tables, with amounts wide enough for every order that can be accepted."""
+    for name in names:
+        table = tables.table(name)
+        wide = {c: F.col(c).cast(kind) for c, kind in WIDE_COLUMNS.items() if c in table.columns}
+        write_table(table.withColumns(wide), f"{raw}/{name}", "overwrite", day_partition_of=spec(name).cutoff_column)
+
+
+def append_missing(rows: DataFrame, raw: str, name: str, *keys: str, new_id: str | None = None) -> None:
+    """Append the rows whose ``keys`` a table of the raw layer lacks; ``new_id`` is numbered after its maximum.
+
+    The first key only grows, so the table is read from the smallest new value
+    on.  Values take the types of the table; one that does not fit is NULL there.
+    """
+    table = rows.sparkSession.read.parquet(f"{raw}/{name}")
+    least = rows.select(F.min(keys[0])).scalar()
+    rows = rows.join(table.where(F.col(keys[0]) >= least).select(*keys).distinct(), list(keys), "left_anti")
+    if new_id:
+        rows = assign_identity(rows, [*keys, "pos"], _max_of(table, new_id), new_id)
+    typed = [F.col(c).try_cast(table.schema[c].dataType).alias(c) for c in spec(name).columns]
+    write_table(rows.select(*typed), f"{raw}/{name}", "append", day_partition_of=spec(name).cutoff_column)
+
+
+def decide_once(api_requests: DataFrame, folder: str, decide: Callable[[DataFrame], DataFrame],
+                publish: Callable[[DataFrame], None]) -> DataFrame:
+    """Decide the requests that have no decision yet, publish what follows, and return all decisions so far.
+
+    Decisions are written before they are published and logged afterwards.  A
+    run that stopped in between is completed by the next one, so ``publish``
+    must skip what its tables already hold.
+    """
+    spark = api_requests.sparkSession
+    batch, log = f"{folder}/batch", f"{folder}/decisions"
+
+    def undecided(rows: DataFrame) -> DataFrame:
+        if not table_exists(spark, log):
+            return rows
+        return rows.join(spark.read.parquet(log).select("request_id"), "request_id", "left_anti")
+
+    def complete() -> None:
+        decisions = undecided(spark.read.parquet(batch))
+        publish(decisions)
+        write_table(decisions, log, "append")
+
+    if table_exists(spark, batch):
+        complete()
+    write_table(decide(undecided(api_requests)), batch, "overwrite")
+    complete()
+    return spark.read.parquet(log)
+
+
 # ---------------------------------------------------------------------------
 # Request classification
 
@@ -106,7 +172,7 @@ def price_order_requests(api_requests: DataFrame, products: DataFrame, customers
         F.count(F.lit(1)).alias("n_items"),
         F.count_if(F.col("unit_price").isNull()).alias("n_unknown"),
         F.count_if(F.col("quantity").isNull() | (F.col("quantity") < 1)).alias("n_bad_quantity"),
-        F.sum((F.col("unit_price") * F.col("quantity")).cast("decimal(22,2)")).alias("items_total"),
+        F.sum(F.col("unit_price") * F.col("quantity")).try_cast("decimal(22,2)").alias("items_total"),
         F.sort_array(F.collect_list(F.struct("pos", "product_id", "quantity", "unit_price"))).alias("items"))
     known_customers = customers.select(F.col("customer_id").alias("_cid")).distinct()
     body_customer = F.when(is_integer(v, "$.customer_id"), get(v, "$.customer_id", "bigint"))
@@ -121,7 +187,7 @@ def price_order_requests(api_requests: DataFrame, products: DataFrame, customers
     decided = j.select(
         "request_id", "received_at", "customer_id", reason.alias("reason"),
         F.coalesce("n_items", F.lit(0)).cast("int").alias("line_count"),
-        F.coalesce("items_total", F.lit(0)).cast("decimal(22,2)").alias("total_amount"),
+        F.when(F.col("n_items") > 0, F.col("items_total")).otherwise(0).cast("decimal(22,2)").alias("total_amount"),
         get(v, "$.total_amount", "decimal(22,2)").alias("client_total"),
         get(v, "$.order_date", "timestamp").alias("order_date"),
         get(v, "$.order_status", "string").alias("order_status"),
@@ -143,36 +209,23 @@ ORDER_RESULT_COLUMNS = ["request_id", "accepted", "reason", "order_id", "line_co
                         "client_total"]
 
 
-def ingest_orders(spark: SparkSession, api_requests: DataFrame, products: DataFrame,
-                  customers: DataFrame, shop_orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Decide order requests, then append accepted headers and priced lines to the raw tables.
+def ingest_orders(api_requests: DataFrame, products: DataFrame, customers: DataFrame, raw: str) -> DataFrame:
+    """Decide new order requests and append accepted orders and their priced lines to the raw layer.
 
-    Decisions are written once; headers, lines and rejections are derived
-    from the written decisions, so the request bodies are parsed and priced
-    a single time.
+    An omitted order date becomes the request's receive time.  Headers follow
+    their lines, so an order that can be found is whole.
     """
-    decisions_path = lake_path(spark, "intake", "order_requests")
-    write_table(price_order_requests(api_requests, products, customers, shop_orders),
-                decisions_path, "overwrite")
-    decisions = spark.read.parquet(decisions_path)
-    accepted = decisions.where("accepted")
-    headers = accepted.select(
-        "order_id", "customer_id", "order_date", "order_status",
-        F.col("total_amount").cast("decimal(10,2)").alias("total_amount"), "payment_method",
-        F.col("received_at").alias("created_at"))
-    write_table(headers, lake_path(spark, "raw", "shop_orders"), "append", day_partition_of="created_at")
-    lines = accepted.select("order_id", "received_at", F.explode("items").alias("it")).select(
-        "order_id", "received_at", "it.pos", F.col("it.product_id").alias("product_id"),
-        F.col("it.quantity").cast("int").alias("quantity"),
-        F.col("it.unit_price").cast("decimal(16,2)").alias("price"),
-        F.col("received_at").alias("created_at"))
-    lines = assign_identity(lines, ["order_id", "pos"], _max_of(order_items, "order_item_id"),
-                            "order_item_id")
-    write_table(lines.select("order_item_id", "order_id", "product_id", "quantity", "price", "created_at"),
-                lake_path(spark, "raw", "order_items"), "append", day_partition_of="created_at")
-    write_table(decisions.where(~F.col("accepted")).select("request_id", "reason", "received_at"),
-                lake_path(spark, "quarantine", "order_requests"), "overwrite")
-    return decisions.select(*ORDER_RESULT_COLUMNS)
+    def publish(decisions: DataFrame) -> None:
+        accepted = decisions.where("accepted").withColumn("created_at", F.col("received_at"))
+        lines = accepted.select("order_id", "created_at", F.inline("items")).withColumnRenamed("unit_price", "price")
+        append_missing(lines, raw, "order_items", "order_id", "created_at", new_id="order_item_id")
+        append_missing(accepted.withColumn("order_date", F.coalesce("order_date", "received_at")), raw, "shop_orders",
+                       "order_id")
+
+    orders = api_requests.sparkSession.read.parquet(f"{raw}/shop_orders")
+    return decide_once(api_requests, f"{raw}/intake/orders",
+                       lambda new: price_order_requests(new, products, customers, orders), publish
+                       ).select(*ORDER_RESULT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -210,22 +263,21 @@ def decide_order_lines(api_requests: DataFrame, shop_orders: DataFrame, products
         "product_id", "quantity", "line_amount", "received_at")
 
 
-def add_order_lines(spark: SparkSession, api_requests: DataFrame, shop_orders: DataFrame,
-                    products: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Append accepted cart and order-line requests to the raw order lines.
+def add_order_lines(api_requests: DataFrame, shop_orders: DataFrame, products: DataFrame, raw: str) -> DataFrame:
+    """Append new accepted cart and order-line requests to the raw layer's order lines.
 
     Cart lines carry no price; order-line requests carry a line subtotal, stored
     as a unit price (subtotal / quantity).  Order headers are left unchanged.
     """
-    path = lake_path(spark, "intake", "order_line_requests")
-    write_table(decide_order_lines(api_requests, shop_orders, products, order_items), path, "overwrite")
-    decisions = spark.read.parquet(path)
-    new_lines = decisions.where("accepted").select(
-        "order_item_id", "order_id", "product_id", "quantity",
-        (F.col("line_amount") / F.col("quantity")).cast("decimal(16,2)").alias("price"),
-        F.col("received_at").alias("created_at"))
-    write_table(new_lines, lake_path(spark, "raw", "order_items"), "append", day_partition_of="created_at")
-    return decisions.drop("received_at")
+    def publish(decisions: DataFrame) -> None:
+        lines = decisions.where("accepted").withColumns({
+            "price": F.col("line_amount") / F.col("quantity"), "created_at": F.col("received_at")})
+        append_missing(lines, raw, "order_items", "order_item_id")
+
+    def decide(new: DataFrame) -> DataFrame:
+        return decide_order_lines(new, shop_orders, products, new.sparkSession.read.parquet(f"{raw}/order_items"))
+
+    return decide_once(api_requests, f"{raw}/intake/order_lines", decide, publish).drop("received_at")
 
 
 # ---------------------------------------------------------------------------
@@ -266,6 +318,14 @@ def update_order_status(shop_orders: DataFrame, api_requests: DataFrame) -> Data
     return out.select(*shop_orders.columns)
 
 
+def update_orders(api_requests: DataFrame, raw: str) -> DataFrame:
+    """Apply update requests to the raw layer's orders and return the stored table."""
+    spark = api_requests.sparkSession
+    orders = read_written(spark, f"{raw}/shop_orders", spec("shop_orders").columns)
+    return rewrite_table(spark, f"{raw}/shop_orders", update_order_status(orders, api_requests),
+                         day_partition_of="created_at")
+
+
 # ---------------------------------------------------------------------------
 # Sign-ups
 
@@ -318,8 +378,6 @@ def resolve_signups(rows: DataFrame) -> DataFrame:
     the longest chain of requests linked through shared e-mails and phones.
     Every round is checkpointed to the shared checkpoint folder.
     """
-    from emporium.session import ensure_checkpoint_dir
-
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
     order = F.struct(*REQUEST_ORDER)
@@ -361,24 +419,21 @@ def decide_signups(api_requests: DataFrame, customers: DataFrame, channels: Data
     return accepted.unionByName(rejected).withColumn("accepted", F.col("reason").isNull())
 
 
-def register_customers(spark: SparkSession, api_requests: DataFrame, customers: DataFrame,
-                       channels: DataFrame) -> DataFrame:
-    """Decide sign-ups, append accepted customers to the raw table and keep rejections.
+def register_customers(api_requests: DataFrame, channels: DataFrame, raw: str) -> DataFrame:
+    """Decide new sign-ups and append accepted customers to the raw layer; the decisions keep every rejection.
 
     An omitted registration date becomes the request's receive time.
     """
-    path = lake_path(spark, "intake", "signup_requests")
-    write_table(decide_signups(api_requests, customers, channels), path, "overwrite")
-    decisions = spark.read.parquet(path)
-    new_customers = decisions.where("accepted").select(
-        "customer_id", "name", "gender", "email", "phone", "country",
-        F.coalesce("registration_date", "received_at").alias("registration_date"),
-        F.col("acquisition_channel_id").cast("int").alias("acquisition_channel_id"))
-    write_table(new_customers, lake_path(spark, "raw", "customers"), "append",
-                day_partition_of="registration_date")
-    write_table(decisions.where(~F.col("accepted")).select("request_id", "reason", "received_at"),
-                lake_path(spark, "quarantine", "signup_requests"), "overwrite")
-    return decisions.select("request_id", "accepted", "reason", "customer_id")
+    def publish(decisions: DataFrame) -> None:
+        accepted = decisions.where("accepted")
+        append_missing(accepted.withColumn("registration_date", F.coalesce("registration_date", "received_at")), raw,
+                       "customers", "customer_id")
+
+    def decide(new: DataFrame) -> DataFrame:
+        return decide_signups(new, new.sparkSession.read.parquet(f"{raw}/customers"), channels)
+
+    return decide_once(api_requests, f"{raw}/intake/signups", decide, publish).select(
+        "request_id", "accepted", "reason", "customer_id")
 
 
 # ---------------------------------------------------------------------------
@@ -509,24 +564,28 @@ def parse_api_requests_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = ShopTables(spark, source_dir)
-    return ingest_orders(spark, t.api_requests, t.products, t.customers, t.shop_orders, t.order_items)
+    """Take all order requests into a fresh copy of the orders."""
+    t, raw = ShopTables(spark, source_dir), new_run_dir(spark, "ingest_orders")
+    copy_tables(t, raw, "shop_orders", "order_items")
+    return ingest_orders(t.api_requests, t.products, t.customers, raw)
 
 
 def add_order_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = ShopTables(spark, source_dir)
-    return add_order_lines(spark, t.api_requests, t.shop_orders, t.products, t.order_items)
+    """Take all cart and order-line requests into a fresh copy of the order lines."""
+    t, raw = ShopTables(spark, source_dir), new_run_dir(spark, "add_order_lines")
+    copy_tables(t, raw, "order_items")
+    return add_order_lines(t.api_requests, t.shop_orders, t.products, raw)
 
 
 def update_order_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply update requests and rewrite the raw orders table with the result."""
-    t = ShopTables(spark, source_dir)
-    updated = update_order_status(t.shop_orders, t.api_requests)
-    path = lake_path(spark, "raw", "shop_orders")
-    write_table(updated, path, "overwrite", day_partition_of="created_at")
-    return read_written(spark, path, t.shop_orders.columns)
+    """Apply update requests to a fresh copy of the orders."""
+    t, raw = ShopTables(spark, source_dir), new_run_dir(spark, "update_order_status")
+    write_table(t.shop_orders, f"{raw}/shop_orders", "overwrite", day_partition_of="created_at")
+    return update_orders(t.api_requests, raw)
 
 
 def register_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = ShopTables(spark, source_dir)
-    return register_customers(spark, t.api_requests, t.customers, t.customer_acquisition_channels)
+    """Take all sign-ups into a fresh copy of the customers."""
+    t, raw = ShopTables(spark, source_dir), new_run_dir(spark, "register_customers")
+    copy_tables(t, raw, "customers")
+    return register_customers(t.api_requests, t.customer_acquisition_channels, raw)
