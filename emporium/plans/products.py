@@ -22,9 +22,9 @@ def versions(products: DataFrame) -> DataFrame:
 
 
 def linked_versions(products: DataFrame) -> DataFrame:
-    """Versions with ``valid_to`` (the next version's start) and ``prev_from`` (the previous one's)."""
+    """Versions with ``valid_to`` (the next version's start)."""
     return neighbours(versions(products), "product_id", VERSION_ORDER, F.date_trunc("hour", "valid_from"),
-                      next_cols={"valid_to": "valid_from"}, prev_cols={"prev_from": "valid_from"})
+                      next_cols={"valid_to": "valid_from"})
 
 
 def product_price_history(products: DataFrame) -> DataFrame:

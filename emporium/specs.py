@@ -2,8 +2,8 @@
 
 One ``TableSpec`` per table drives reading, DDL, loading and validation: the
 declared schema, key, the columns the source database and the lake require,
-unique columns, foreign keys, maximum string widths, the incremental-load
-cutoff column and the day-partition column.
+unique columns, foreign keys, maximum string widths and the incremental-load
+cutoff column, whose days partition the table.
 """
 
 from __future__ import annotations
@@ -40,8 +40,6 @@ class TableSpec:
     foreign_keys: tuple[ForeignKey, ...] = ()
     widths: dict[str, int] = field(default_factory=dict)
     cutoff_column: str | None = None
-    partition_column: str | None = None
-    defaults: dict[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -72,7 +70,6 @@ CHANNELS = TableSpec(
     unique=("channel_id",),
     widths={"category": 30, "channel_name": 100},
     cutoff_column="created_at",
-    defaults={"category": "other"},
 )
 
 CUSTOMERS = TableSpec(
@@ -87,7 +84,6 @@ CUSTOMERS = TableSpec(
     foreign_keys=(ForeignKey("acquisition_channel_id", "customer_acquisition_channels", "channel_id"),),
     widths={"name": 100, "gender": 1, "email": 100, "phone": 20, "country": 3},
     cutoff_column="registration_date",
-    partition_column="registration_date",
 )
 
 CATEGORIES = TableSpec(
@@ -101,7 +97,6 @@ CATEGORIES = TableSpec(
     foreign_keys=(ForeignKey("parent_category_id", "product_categories", "category_id"),),
     widths={"category_name": 100},
     cutoff_column="created_at",
-    partition_column="created_at",
 )
 
 PRODUCTS = TableSpec(
@@ -116,7 +111,6 @@ PRODUCTS = TableSpec(
     foreign_keys=(ForeignKey("category_id", "product_categories", "category_id"),),
     widths={"name": 100},
     cutoff_column="created_at",
-    partition_column="created_at",
 )
 
 INVENTORY = TableSpec(
@@ -130,7 +124,6 @@ INVENTORY = TableSpec(
     foreign_keys=(ForeignKey("product_id", "products", "product_id"),),
     widths={"warehouse_location": 100},
     cutoff_column="created_at",
-    partition_column="created_at",
 )
 
 ORDERS = TableSpec(
@@ -145,7 +138,6 @@ ORDERS = TableSpec(
     foreign_keys=(ForeignKey("customer_id", "customers", "customer_id"),),
     widths={"order_status": 20, "payment_method": 50},
     cutoff_column="created_at",
-    partition_column="created_at",
 )
 
 ORDER_ITEMS = TableSpec(
@@ -159,7 +151,6 @@ ORDER_ITEMS = TableSpec(
     foreign_keys=(ForeignKey("order_id", "shop_orders", "order_id"),
                   ForeignKey("product_id", "products", "product_id")),
     cutoff_column="created_at",
-    partition_column="created_at",
 )
 
 API_REQUESTS = TableSpec(
@@ -168,7 +159,6 @@ API_REQUESTS = TableSpec(
                    ("received_at", TS), ("body", STR)),
     key="request_id",
     cutoff_column="received_at",
-    partition_column="received_at",
 )
 
 CUSTOMER_CHANGES = TableSpec(
@@ -186,7 +176,6 @@ CART_EVENTS = TableSpec(
                    ("product_id", BIGINT), ("event_type", STR), ("quantity", INT),
                    ("event_time", TS), ("ingested_at", TS)),
     key="event_id",
-    partition_column="event_time",
 )
 
 AVAILABILITY_LOGS = TableSpec(
