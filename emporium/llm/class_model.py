@@ -6,33 +6,39 @@ smoothed share of all words so that no word is impossible.
 
 Classes come from exchange clustering.  First the most frequent words, bounded
 in number because each makes up a fixed share of the corpus, move between
-classes as long as the likelihood of their bigrams grows.  Then every other
-word joins the class that makes its own occurrences likeliest, given the classes
-beside them.  All counts cover the whole training corpus.  They stay in a
-sharded index that tasks probe; only class tables reach Spark's driver.
+classes one at a time.  Then passes over the whole corpus move every word to the
+class that makes its own occurrences likeliest, given the classes that the pass
+before left beside them, until the likelihood of the corpus stops growing.  All
+counts cover the whole training corpus.  Classes stay in a sharded index that
+tasks probe; only class tables reach Spark's driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from emporium.llm.arrow_columns import add_columns, bound_batches, slices
+from emporium.llm.arrow_columns import add_columns, bound_batches, list_array, slices
 from emporium.llm.perfect_hash import Index, build_index
 from emporium.llm.words import VISIBLE, split_words, sums
 from emporium.session import new_run_dir
 
 CLASSES = 16
-# Words that make up at least this share of all tokens are clustered by exchange, so there are at most 1000.
+# Words that make up at least this share of all tokens, at most 1000, give the other words their first context.
 FREQUENT = 0.001
 SWEEPS = 10
 # How much of a word's probability comes from the classes.
 WEIGHT = 0.9
 END = np.uint64(1)
+# Tokens that are numbered together, and distinct words whose contexts are added up together.
+CHUNK_TOKENS = 1 << 20
+PART_WORDS = 1 << 16
+
+# Finds the class, or another number, of each word hash.
+LookUp = Callable[[np.ndarray], np.ndarray]
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,26 +47,62 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first))
 
 
-def _counts(texts: DataFrame, count: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Sum ``n`` for each ``key`` that ``count`` finds in the tokens of a slice."""
+def number_tokens(texts: DataFrame) -> DataFrame:
+    """Chunks of the corpus: their distinct ``words``, sorted, and the place of each token ``at`` among them.
+
+    A chunk ends with an end token, which also counts as the token before its first.
+    """
+
+    def chunk(parts):
+        words, at = np.unique(np.concatenate(parts), return_inverse=True)
+        return pa.RecordBatch.from_arrays([list_array(words.view(np.int64), np.array([len(words)]), pa.int64()),
+                                           list_array(at.astype(np.int32), np.array([len(at)]), pa.int32())], names=["words", "at"])
 
     def run(batches):
+        parts, held = [], 0
         for part in slices(batches, "text"):
-            keys, n = count(tokens(part.column("text"))[0])
+            parts.append(tokens(part.column("text"))[0])
+            held += len(parts[-1])
+            if held >= CHUNK_TOKENS:
+                yield chunk(parts)
+                parts, held = [], 0
+        if parts:
+            yield chunk(parts)
+
+    return texts.mapInArrow(run, "words array<long>, at array<int>")
+
+
+def _chunks(batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for words, at in zip(batch.column("words"), batch.column("at")):
+            yield words.values.to_numpy().view(np.uint64), at.values.to_numpy()
+
+
+def _counts(chunks: DataFrame, count: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Sum ``n`` for each ``key`` that ``count`` finds in a chunk."""
+
+    def run(batches):
+        for words, at in _chunks(batches):
+            keys, n = count(words, at)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], names=["key", "n"])
 
-    return texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return chunks.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _pair_table(texts: DataFrame, state: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """How often each state follows each other; ``state`` numbers tokens from 0 to ``size`` - 1."""
+def count_words(chunks: DataFrame) -> DataFrame:
+    """How often each word, ``key``, occurs in the corpus."""
+    return _counts(chunks, lambda words, at: (words, np.bincount(at, minlength=len(words))))
 
-    def count(hashes):
-        states = state(np.append(END, hashes)).astype(np.int64)
-        return np.unique(states[:-1] * size + states[1:], return_counts=True)
+
+def _pair_table(chunks: DataFrame, state: LookUp, size: int) -> np.ndarray:
+    """How often each state follows each other; ``state`` numbers words from 0 to ``size`` - 1."""
+
+    def count(words, at):
+        states = state(words).astype(np.int64)[at]
+        return np.unique(np.roll(states, 1) * size + states, return_counts=True)
 
     table = np.zeros(size * size)
-    for row in _counts(texts, count).toLocalIterator():
+    for row in _counts(chunks, count).toLocalIterator():
         table[row["key"]] = row["n"]
     return table.reshape(size, size)
 
@@ -77,20 +119,9 @@ def numbering(known: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     return number
 
 
-def frequent_words(texts: DataFrame, share: float = FREQUENT) -> np.ndarray:
-    """Hashes, sorted, of the words that make up ``share`` of the corpus in the slices where they are so frequent."""
-    total = np.uint64(0)
-
-    def count(hashes):
-        words, n = np.unique(hashes, return_counts=True)
-        often = n >= share * len(hashes)
-        return np.append(words[often], total), np.append(n[often], len(hashes))
-
-    path = new_run_dir(texts.sparkSession, "frequent-words")
-    _counts(texts, count).write.parquet(path)
-    counts = texts.sparkSession.read.parquet(path)
-    whole = counts.where("key = 0").first()
-    rows = counts.where(f"key <> 0 AND n >= {share * (whole['n'] if whole else 0)}").collect()
+def frequent_words(counts: DataFrame, total: int, share: float = FREQUENT) -> np.ndarray:
+    """Hashes, sorted, of the words that make up at least ``share`` of all tokens."""
+    rows = counts.where(F.col("n") >= share * total).collect()
     return np.sort(np.array([r["key"] for r in rows], np.int64).view(np.uint64))
 
 
@@ -143,59 +174,90 @@ def transitions(table: np.ndarray) -> np.ndarray:
     return (table + share) / (table.sum(1, keepdims=True) + 1)
 
 
-def vocabulary(texts: DataFrame, known: np.ndarray, group: np.ndarray, moves: np.ndarray) -> DataFrame:
-    """``key``, ``check`` (both the word's hash), ``n`` and ``class`` of every word of the corpus."""
-    number, size = numbering(known), len(moves)
-    # The log likelihood of each class between each pair of neighbouring classes.
-    fit = (np.log(moves)[:, None, :] + np.log(moves.T)[None]).reshape(size * size, size)[:, :size - 1]
+def likelihood(table: np.ndarray) -> float:
+    """Log likelihood of the corpus, but for a constant, from how often each class follows each other."""
+    weigh = lambda x: (x * np.log(np.maximum(x, 1))).sum()
+    return weigh(table) - weigh(table.sum(0)) - weigh(table.sum(1))
+
+
+def move_words(chunks: DataFrame, classes: LookUp, table: np.ndarray, distinct: int, only_new: bool = False) -> DataFrame:
+    """``key``, ``check`` (both the word's hash), ``n`` and the likeliest ``class`` of every word of the corpus.
+
+    ``classes`` and ``table`` describe the classes so far, the last of which holds words without one.  With
+    ``only_new`` the other words stay where they are.
+    """
+    size = len(table)
+    log_moves, log_sizes = np.log(transitions(table)), np.log(table.sum(0) + 1)
+    bits = max(0, (distinct // PART_WORDS).bit_length())
+    # Words are dealt by the first bits of their hash, so each part is a run of a chunk's sorted words.
+    bounds = np.array([part << (64 - bits) for part in range(1, 1 << bits)], np.uint64)
 
     def contexts(batches):
-        for part in slices(batches, "text"):
-            hashes, first = tokens(part.column("text"))
-            classes = group[number(hashes)]
-            after = np.append(classes[1:], size - 1)
-            after[first[1:] - 1] = size - 1
-            before = np.append(group[number(np.array([END]))], classes[:-1])
-            words, at = np.unique(hashes, return_inverse=True)
-            pairs, n = np.unique(at * (size * size) + before * size + after, return_counts=True)
+        for words, at in _chunks(batches):
+            states, word = classes(words).astype(np.int64)[at], at.astype(np.int64) * (2 * size)
+            cells = (np.bincount(word + np.roll(states, 1), minlength=len(words) * 2 * size)
+                     + np.bincount(word + size + np.roll(states, -1), minlength=len(words) * 2 * size))
+            filled = np.flatnonzero(cells)
+            cuts = np.concatenate(([0], np.searchsorted(words, bounds), [len(words)]))
+            lengths, inner = np.diff(cuts), np.diff(np.searchsorted(filled, cuts * (2 * size)))
+            place = filled - np.repeat(cuts[:-1] * (2 * size), inner)
             yield pa.RecordBatch.from_arrays([
-                pa.array(words[pairs // (size * size)].view(np.int64)), pa.array((pairs % (size * size)).astype(np.int32)),
-                pa.array(n.astype(np.int32))], names=["key", "context", "n"])
+                pa.array(np.arange(len(lengths), dtype=np.int32)), list_array(words.view(np.int64), lengths, pa.int64()),
+                list_array(place.astype(np.int32), inner, pa.int32()),
+                list_array(cells[filled].astype(np.int32), inner, pa.int32())], names=["part", "words", "place", "n"])
 
     def choose(batches):
-        parts = [(b.column("key").to_numpy(), b.column("context").to_numpy(), b.column("n").to_numpy()) for b in batches]
-        if not parts:
-            return
-        keys, context, n = map(np.concatenate, zip(*parts))
-        words, at = np.unique(keys, return_inverse=True)
-        best, chosen = np.full(len(words), -np.inf), np.zeros(len(words), np.int32)
-        for k in range(size - 1):
-            score = np.bincount(at, n * fit[context, k], len(words))
-            chosen[score > best] = k
-            best = np.maximum(best, score)
-        place = number(words.view(np.uint64))
-        chosen = np.where(place < len(known), group[place], chosen).astype(np.int32)
-        total = np.bincount(at, n, len(words)).astype(np.int64)
-        for begin in range(0, len(words), 100_000):
+        known, cells = np.zeros(0, np.uint64), np.zeros((0, 2 * size))
+        for batch in batches:
+            words, place, n = (batch.column(name) for name in ("words", "place", "n"))
+            lengths, inner = (np.diff(lists.offsets.to_numpy()) for lists in (words, place))
+            place = place.flatten().to_numpy()
+            word = place // (2 * size) + np.repeat(np.cumsum(lengths) - lengths, inner)
+            new, at = np.unique(words.flatten().to_numpy().view(np.uint64), return_inverse=True)
+            merged = np.union1d(known, new)
+            grown = np.bincount(np.searchsorted(merged, new)[at][word] * (2 * size) + place % (2 * size),
+                                n.flatten().to_numpy(), len(merged) * 2 * size).reshape(-1, 2 * size)
+            grown[np.searchsorted(merged, known)] += cells
+            known, cells = merged, grown
+        before, after = cells[:, :size], cells[:, size:]
+        total = before.sum(1)
+        fit = before @ log_moves + after @ log_moves.T - total[:, None] * log_sizes
+        chosen = fit[:, :size - 1].argmax(1)
+        if only_new:
+            now = classes(known)
+            chosen = np.where(now < size - 1, now, chosen)
+        for begin in range(0, len(known), 100_000):
             rows = slice(begin, begin + 100_000)
-            yield pa.RecordBatch.from_arrays([pa.array(words[rows]), pa.array(words[rows]), pa.array(total[rows]),
-                                              pa.array(chosen[rows])], names=["key", "check", "n", "class"])
+            keys = pa.array(known[rows].view(np.int64))
+            yield pa.RecordBatch.from_arrays([keys, keys, pa.array(total[rows].astype(np.int64)),
+                                              pa.array(chosen[rows].astype(np.int32))], names=["key", "check", "n", "class"])
 
-    return (texts.mapInArrow(contexts, "key long, context int, n int").repartition("key")
-                 .mapInArrow(choose, "key long, check long, n long, class int"))
+    return (chunks.mapInArrow(contexts, "part int, words array<long>, place array<int>, n array<int>")
+                  .repartition(1 << bits, "part").mapInArrow(choose, "key long, check long, n long, class int"))
 
 
 class ClassModel:
-    """A trained model: the index of words, class transitions, class sizes, and the counts of tokens and words."""
+    """A trained model: the index of words, the counts of tokens and words, and what ``learn`` takes from a class table."""
 
-    def __init__(self, index: Index, moves: np.ndarray, sizes: np.ndarray, total: int, distinct: int):
-        self.index, self.moves, self.sizes, self.total, self.distinct = index, moves, sizes, total, distinct
+    def __init__(self, index: Index, total: int, distinct: int):
+        self.index, self.total, self.distinct = index, total, distinct
+
+    def learn(self, table: np.ndarray) -> None:
+        """Take class sizes and transitions from how often each class follows each other."""
+        self.table, self.sizes = table, table[:, :CLASSES].sum(0)
+        # Nothing was learned about what follows an unknown word, so any class may, by its overall share.
+        share = self.sizes / max(1, table.sum())
+        self.moves = np.zeros_like(table)
+        self.moves[:, :CLASSES] = (table[:, :CLASSES] + share) / (table[:, :CLASSES].sum(1, keepdims=True) + 1)
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count and class of each token; unknown words have a class of their own."""
         words, at = np.unique(hashes, return_inverse=True)
         found = self.index.find(words, words, {"n": np.int64, "class": np.int32})
-        return found["n"][at], np.where(found["found"], found["class"], len(self.sizes))[at]
+        return found["n"][at], np.where(found["found"], found["class"], CLASSES)[at]
+
+    def classes(self, hashes: np.ndarray) -> np.ndarray:
+        return self.look_up(hashes)[1]
 
     def score(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Count, log10 share and log10 probability of each token of texts in a row."""
@@ -213,22 +275,28 @@ def train(texts: DataFrame) -> ClassModel:
     spark = texts.sparkSession
     bound_batches(spark)
     path = new_run_dir(spark, "class-model")
-    known = frequent_words(texts)
-    pairs = _pair_table(texts, numbering(known), len(known) + 1)
+    number_tokens(texts).write.parquet(f"{path}/chunks")
+    chunks = spark.read.parquet(f"{path}/chunks")
+    count_words(chunks).write.parquet(f"{path}/counts")
+    counts = spark.read.parquet(f"{path}/counts")
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    known = frequent_words(counts, total)
+    number = numbering(known)
+    pairs = _pair_table(chunks, number, len(known) + 1)
     group = exchange(pairs)
     one = np.eye(CLASSES + 1)[group]
-    vocabulary(texts, known, group, transitions(one.T @ pairs @ one)).write.parquet(f"{path}/words")
-    words = spark.read.parquet(f"{path}/words")
-    totals = words.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas()
-    sizes = np.bincount(totals["class"], totals["n"], CLASSES) if len(totals) else np.zeros(CLASSES)
-    index = Index(f"{path}/index", build_index(words, f"{path}/index", ["n", "class"]))
-    model = ClassModel(index, np.zeros((CLASSES + 1, CLASSES + 1)), sizes, int(totals["n"].sum()), int(totals["words"].sum()))
-    table = _pair_table(texts, lambda hashes: model.look_up(hashes)[1], CLASSES + 1)
-    # Nothing was learned about what follows an unknown word, so any class may, by its overall share.
-    moves = np.zeros_like(table)
-    share = table[:, :CLASSES].sum(0) / max(1, table.sum())
-    moves[:, :CLASSES] = (table[:, :CLASSES] + share) / (table[:, :CLASSES].sum(1, keepdims=True) + 1)
-    return ClassModel(index, moves, sizes, model.total, model.distinct)
+    classes, table, best, step = lambda hashes: group[number(hashes)], one.T @ pairs @ one, None, 0
+    while True:
+        run = f"{path}/{step}"
+        move_words(chunks, classes, table, distinct, only_new=best is None).write.parquet(f"{run}/words")
+        words = spark.read.parquet(f"{run}/words")
+        model = ClassModel(Index(f"{run}/index", build_index(words, f"{run}/index", ["n", "class"])), total, distinct)
+        classes = model.classes
+        table = _pair_table(chunks, classes, CLASSES + 1)
+        if best is not None and likelihood(table) <= likelihood(best.table):
+            return best
+        model.learn(table)
+        best, step = model, step + 1
 
 
 def score_texts(docs: DataFrame, model: ClassModel, text: str = "text", drop: tuple[str, ...] = ()) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -135,3 +136,15 @@ def test_class_model_counts_and_beats_word_shares(spark):
     assert tuple(out.loc["never seen", ["n_tokens", "n_known"]]) == (3, 1)
 
 
+def test_rare_words_find_their_classes_beside_other_rare_words(spark):
+    random = np.random.default_rng(9)
+    # Words of four lists take turns. Each list has a few frequent words; nine in ten tokens are rare words.
+    word = lambda k: f"{'abcd'[k % 4]}{random.integers(5) if random.random() < 0.1 else 100 + random.integers(2000)}"
+    texts = [" ".join(word(i + j) for j in range(100)) for i in range(600)]
+    model = class_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    rare = np.unique([w for t in texts for w in t.split() if len(w) > 3])
+    classes = model.look_up(class_model.tokens(pa.array([" ".join(rare)]))[0][:-1])[1]
+    lists = np.array(["abcd".index(w[0]) for w in rare])
+    # The share of words whose class mostly holds words of their own list.
+    together = np.bincount(classes * 4 + lists, minlength=64).reshape(-1, 4)
+    assert together.max(1).sum() > 0.95 * len(rare)
