@@ -148,3 +148,11 @@ def test_rare_words_find_their_classes_beside_other_rare_words(spark):
     # The share of words whose class mostly holds words of their own list.
     together = np.bincount(classes * 4 + lists, minlength=64).reshape(-1, 4)
     assert together.max(1).sum() > 0.95 * len(rare)
+
+
+def test_frequent_words_are_those_of_the_whole_corpus(spark):
+    # "often" makes up 12 % of all tokens, but only 9 % of those in one of the two partitions.
+    texts = [" ".join(["often"] * often + [f"{often}x{i}" for i in range(99 - often)]) for often in (15, 9)]
+    chunks = class_model.number_tokens(spark.createDataFrame([(t,) for t in texts], "text string").repartition(2))
+    found = class_model.frequent_words(class_model.count_words(chunks), 200, 0.12)
+    assert found.tolist() == class_model.tokens(pa.array(["often"]))[0][:1].tolist()
