@@ -4,8 +4,9 @@ The words of a slice of documents that occur in the benchmark at all form a
 suffix array; runs of such words that are shorter than every window are left
 out, since no match can lie there.  Every suffix of a benchmark item, down to
 its last whole window, is binary-searched in it.  The suffixes that begin with
-the window are neighbours, so two searches give all places where it occurs, and
-overlapping places join into the longest verbatim match.
+the window are neighbours, so two searches give all places where it occurs.
+Windows that follow each other in both the document and the item join into the
+longest verbatim match.
 
 The benchmark is split into blocks of bounded size that tasks read from shared
 storage, so neither the driver nor a task holds it whole.
@@ -38,17 +39,18 @@ class Block:
         words = split_words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC)
         self.names = np.array([name for name, _ in items], object)
         self.vocabulary, ids = np.unique(words.hashes, return_inverse=True)
-        by_length: dict[int, tuple[list, list]] = {}
+        by_length: dict[int, tuple[list, list, list]] = {}
         for item, (first, last) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
             if length := min(window, last - first):
-                rows, owners = by_length.setdefault(length, ([], []))
+                rows, owners, begins = by_length.setdefault(length, ([], [], []))
                 rows.append(sliding_window_view(ids[first:last], length))
                 owners.append(np.full(last - first - length + 1, item))
+                begins.append(np.arange(last - first - length + 1))
         self.windows = []
-        for length, (rows, owners) in sorted(by_length.items()):
+        for length, (rows, owners, begins) in sorted(by_length.items()):
             distinct, which = np.unique(np.concatenate(rows), axis=0, return_inverse=True)
             order = np.argsort(which.ravel(), kind="stable")
-            self.windows.append((length, distinct, np.concatenate(owners)[order],
+            self.windows.append((length, distinct, np.concatenate(owners)[order], np.concatenate(begins)[order],
                                  np.searchsorted(which.ravel()[order], np.arange(len(distinct) + 1))))
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
@@ -112,9 +114,12 @@ def search(words: np.ndarray, order: np.ndarray, windows: np.ndarray) -> tuple[n
     return ends[0], ends[1]
 
 
-def match(block: Block, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which words lie in a window's occurrence, and the pairs of text and item that share one."""
-    hit, none = np.zeros(len(hashes) + 1, np.int64), np.zeros(0, np.int64)
+def match(block: Block, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which words lie in a window's occurrence, and the longest verbatim matches.
+
+    The rows of the matches are their begins and ends, their items, and where in the items they begin.
+    """
+    hit, none = np.zeros(len(hashes) + 1, np.int64), np.zeros((4, 0), np.int64)
     ids = block.number(hashes)
     known = ids >= 0
     edge = np.zeros(len(ids) + 1, bool)
@@ -122,7 +127,7 @@ def match(block: Block, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarr
     begins = np.flatnonzero(known & (edge[:-1] | ~np.append(False, known[:-1])[:len(known)]))
     ends = np.flatnonzero(known & (edge[1:] | ~np.append(known[1:], False)[:len(known)])) + 1
     if not block.windows or not len(begins):
-        return hit[:-1] > 0, none, none
+        return hit[:-1] > 0, none
     long = ends - begins >= block.windows[0][0]
     begins, ends = begins[long], ends[long]
     # The runs in a row, each followed by -1, which no window has.
@@ -131,19 +136,24 @@ def match(block: Block, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarr
     words = np.append(ids, -1)[place]
     words[np.cumsum(sizes) - 1] = -1
     order = suffix_array(words, block.windows[-1][0])
-    texts, items = [none], [none]
-    for length, windows, owners, cuts in block.windows:
+    matches = [none]
+    for length, windows, owners, item_begins, cuts in block.windows:
         low, high = search(words, order, windows)
         found = high - low
         at = place[ragged(order, low, found)]
         np.add.at(hit, at, 1)
         np.add.at(hit, at + length, -1)
         which = np.repeat(np.arange(len(windows)), found)
-        pairs = np.unique(np.stack([np.searchsorted(first, at, "right") - 1, which]), axis=1)
-        shared = cuts[pairs[1] + 1] - cuts[pairs[1]]
-        texts.append(np.repeat(pairs[0], shared))
-        items.append(ragged(owners, cuts[pairs[1]], shared))
-    return np.cumsum(hit[:-1]) > 0, np.concatenate(texts), np.concatenate(items)
+        shared = cuts[which + 1] - cuts[which]
+        at, item, begin = np.repeat(at, shared), ragged(owners, cuts[which], shared), ragged(item_begins, cuts[which], shared)
+        along = np.lexsort((at, at - begin, item))
+        at, item, begin = at[along], item[along], begin[along]
+        text = np.searchsorted(first, at, "right")
+        breaks = (np.diff(at) != 1) | (np.diff(begin) != 1) | (np.diff(item) != 0) | (np.diff(text) != 0)
+        starts = np.flatnonzero(np.append(True, breaks)[:len(at)])
+        last = np.flatnonzero(np.append(breaks, True)[:len(at)])
+        matches.append(np.stack([at[starts], at[last] + length, item[starts], begin[starts]]))
+    return np.cumsum(hit[:-1]) > 0, np.concatenate(matches, axis=1)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
@@ -152,8 +162,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
 
     ``n_words`` counts its words and ``n_hit`` those inside an occurrence of a
     window; ``match_begins`` and ``match_ends`` are the word positions of the
-    longest verbatim matches, and ``items`` the distinct item ids, sorted as
-    strings.  An item of fewer words is one window.  Null or empty texts have no
+    longest verbatim matches, ``match_items`` the item of each and
+    ``match_item_begins`` its word position there.  Matches of several items may
+    overlap.  ``items`` are the distinct item ids, sorted as strings.  An item of fewer words is one window.  Null or empty texts have no
     words; items without words match nothing; a null item id reads as empty.
     Columns of these names are replaced.
     """
@@ -161,26 +172,33 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
 
     def look(part: pa.RecordBatch) -> dict[str, pa.Array]:
         words = split_words(part.column(text), ALPHANUMERIC)
-        hit, found = np.zeros(len(words.hashes), bool), [set() for _ in range(part.num_rows)]
+        hit, matches, names = np.zeros(len(words.hashes), bool), [], []
         for name in blocks:
             block = load_block(name, window)
-            own, rows, items = match(block, words.hashes, words.first)
+            own, found = match(block, words.hashes, words.first)
             hit |= own
-            for row, i in zip(rows.tolist(), items.tolist()):
-                found[row].add(block.names[i])
-        edge = np.zeros(len(hit) + 1, bool)
-        edge[words.first] = True
-        begins = np.flatnonzero(hit & (edge[:-1] | ~np.append(False, hit[:-1])[:len(hit)]))
-        ends = np.flatnonzero(hit & (edge[1:] | ~np.append(hit[1:], False)[:len(hit)])) + 1
+            matches.append(found)
+            names.append(block.names[found[2]])
+        begins, ends, _, item_begins = np.concatenate([np.zeros((4, 0), np.int64), *matches], axis=1)
+        known, item = np.unique(np.concatenate([np.zeros(0, object), *names]), return_inverse=True)
+        order = np.lexsort((item_begins, item, ends, begins))
+        begins, ends, item_begins, item = begins[order], ends[order], item_begins[order], item[order]
         row = np.searchsorted(words.first, begins, "right") - 1
         count = np.bincount(row, minlength=part.num_rows)
+        distinct = np.unique(row * len(known) + item)
+        strings = pa.array(known, pa.string())
+        listed = lambda which, lengths: pa.ListArray.from_arrays(
+            pa.array(np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)), strings.take(pa.array(which)))
         return {"n_words": pa.array(np.diff(words.first), pa.int64()), "n_hit": pa.array(sums(hit, words.first), pa.int64()),
                 "match_begins": list_array(begins - words.first[row], count, pa.int32()),
                 "match_ends": list_array(ends - words.first[row], count, pa.int32()),
-                "items": pa.array([sorted(s) for s in found], pa.list_(pa.string()))}
+                "match_items": listed(item, count), "match_item_begins": list_array(item_begins, count, pa.int32()),
+                "items": listed(distinct % max(1, len(known)),
+                                np.bincount(distinct // max(1, len(known)), minlength=part.num_rows))}
 
     positions, number = T.ArrayType(T.IntegerType()), T.LongType()
     return add_columns(docs, {"n_words": number, "n_hit": number, "match_begins": positions, "match_ends": positions,
+                              "match_items": T.ArrayType(T.StringType()), "match_item_begins": positions,
                               "items": T.ArrayType(T.StringType())}, text, look, drop)
 
 
@@ -200,4 +218,5 @@ def decontamination_job(spark: SparkSession, root: str) -> DataFrame:
     found = find_passages(docs, spark.read.parquet(f"{root}/benchmark.parquet"), drop=("text",))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-                        F.expr(CONTAMINATED).alias("contaminated"), "match_begins", "match_ends")
+                        F.expr(CONTAMINATED).alias("contaminated"), "match_begins", "match_ends",
+                        "match_items", "match_item_begins")

@@ -80,6 +80,16 @@ def test_benchmark_passages_are_found(spark, docs):
     assert (out[5].match_begins, out[5].match_ends) == ([10], [30])
 
 
+def test_touching_passages_of_two_items_stay_apart(spark):
+    items = {k: [f"{k}{i}" for i in range(20)] for k in "ab"}
+    text = " ".join(["start", *items["a"][3:], *items["b"], "end"])
+    found = decontamination.find_passages(
+        spark.createDataFrame([(text,)], "text string"),
+        spark.createDataFrame([(k, " ".join(words)) for k, words in items.items()], "item_id string, text string")).first()
+    assert (found.match_begins, found.match_ends) == ([1, 18], [18, 38])
+    assert (found.match_items, found.match_item_begins, found.n_hit) == (["a", "b"], [3, 0], 37)
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     random = np.random.default_rng(3)
     texts = []
