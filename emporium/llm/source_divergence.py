@@ -26,6 +26,8 @@ SMOOTHING = 5
 TOP_TERMS = 50
 # Rows of (language, term, source) that a task holds before it spills them.
 HELD_ROWS = 1_000_000
+# Up to so many sources of all languages go to every executor; more are joined by a shuffle.
+BROADCAST_GROUPS = 200_000
 
 # Letters: ASCII letters and everything beyond ASCII.
 LETTERS = ALPHANUMERIC.copy()
@@ -191,6 +193,9 @@ def audit_sources(docs: DataFrame, lang: str = "lang", source: str = "source", t
               .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", F.coalesce("n", F.lit(0)).alias("n"))))
                                    .alias("groups"))
               .join(stripes.groupBy("lang").agg(F.count(F.lit(1)).alias("terms")), "lang", "left").fillna(0, ["terms"]))
+    # Most terms belong to a few languages, so a shuffle by language would leave them to a few tasks.
+    if every.limit(BROADCAST_GROUPS + 1).count() <= BROADCAST_GROUPS:
+        groups = F.broadcast(groups)
     # A row without a term stands for each language, so that those without common terms are reported.
     none = groups.select("lang", F.lit(None).cast("string").alias("term"), F.array().cast(stripes.schema["sources"].dataType)
                          .alias("sources"))
