@@ -23,7 +23,7 @@ from emporium.operators.identity import assign_identity
 from emporium.operators.joins import small_side
 from emporium.operators.versions import current_versions
 from emporium.session import ensure_checkpoint_dir, new_run_dir
-from emporium.sources.lake import lake_path, read_written, rewrite_table, table_exists, write_table
+from emporium.sources.lake import day_column, lake_path, read_written, replace_days, table_exists, write_table
 from emporium.sources.tables import ShopTables
 from emporium.specs import spec
 
@@ -64,15 +64,20 @@ def _max_of(df: DataFrame, column: str) -> Column:
 # The raw layer that requests change
 
 # Requests may order more than the source's columns hold.
-WIDE_COLUMNS = {"total_amount": "decimal(22,2)", "quantity": "bigint"}
+# Unit prices that follow from a subtotal need more decimals than cents to give it back.
+WIDE_COLUMNS = {"total_amount": "decimal(22,2)", "quantity": "bigint", "price": "decimal(24,8)"}
 
 
-def copy_tables(tables: ShopTables, raw: str, *names: str) -> None:
-    """Start a raw layer from source tables, with amounts wide enough for every order that can be accepted."""
+def copy_tables(tables: ShopTables, raw: str, *names: str, by_day: bool = False) -> None:
+    """Start a raw layer from source tables, with amounts wide enough for every order that can be accepted.
+
+    ``by_day`` partitions the tables by the days of their cutoff columns, as the loads do.
+    """
     for name in names:
         table = tables.table(name)
         wide = {c: F.col(c).cast(kind) for c, kind in WIDE_COLUMNS.items() if c in table.columns}
-        write_table(table.withColumns(wide), f"{raw}/{name}", "overwrite", day_partition_of=spec(name).cutoff_column)
+        write_table(table.withColumns(wide), f"{raw}/{name}", "overwrite",
+                    day_partition_of=spec(name).cutoff_column if by_day else None)
 
 
 def append_missing(rows: DataFrame, raw: str, name: str, *keys: str, new_id: str | None = None) -> None:
@@ -80,6 +85,7 @@ def append_missing(rows: DataFrame, raw: str, name: str, *keys: str, new_id: str
 
     The first key only grows, so the table is read from the smallest new value
     on.  Values take the types of the table; one that does not fit is NULL there.
+    A table partitioned by day stays so.
     """
     table = rows.sparkSession.read.parquet(f"{raw}/{name}")
     least = rows.select(F.min(keys[0])).scalar()
@@ -87,7 +93,9 @@ def append_missing(rows: DataFrame, raw: str, name: str, *keys: str, new_id: str
     if new_id:
         rows = assign_identity(rows, [*keys, "pos"], _max_of(table, new_id), new_id)
     typed = [F.col(c).try_cast(table.schema[c].dataType).alias(c) for c in spec(name).columns]
-    write_table(rows.select(*typed), f"{raw}/{name}", "append", day_partition_of=spec(name).cutoff_column)
+    time = spec(name).cutoff_column
+    write_table(rows.select(*typed), f"{raw}/{name}", "append",
+                day_partition_of=time if day_column(time) in table.columns else None)
 
 
 def decide_once(api_requests: DataFrame, folder: str, decide: Callable[[DataFrame], DataFrame],
@@ -232,28 +240,44 @@ def ingest_orders(api_requests: DataFrame, products: DataFrame, customers: DataF
 # Order lines
 
 
-def decide_order_lines(api_requests: DataFrame, shop_orders: DataFrame, products: DataFrame,
-                       order_items: DataFrame) -> DataFrame:
-    """Decide '/cart' and '/order_items' requests; accepted ones get new order_item ids."""
+def judge_order_lines(api_requests: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Every '/cart' and '/order_items' request with the reason for rejecting it (NULL if accepted).
+
+    ``orders`` has one row for each ``order_id``, with ``since``: the request (received_at, request_id) that
+    made the order, which later requests alone can find, or NULL for an order that was always there.
+    """
     reqs = requests(api_requests, "/cart", "/order_items")
     v = F.col("v")
     fields = REQUIRED_FIELDS["/cart"]
-    order_id = get(v, "$.order_id", "bigint")
-    product_id = get(v, "$.product_id", "bigint")
-    quantity = get(v, "$.quantity", "int")
-    orders = shop_orders.select(F.col("order_id").alias("_oid")).distinct()
     prods = products.select(F.col("product_id").alias("_pid")).distinct()
-    j = (reqs.select("request_id", "endpoint", "received_at", "v",
-                     order_id.alias("order_id"), product_id.alias("product_id"), quantity.alias("quantity"))
-             .join(orders, F.col("order_id") == F.col("_oid"), "left")
+    known = orders.select(F.col("order_id").alias("_oid"), "since")
+    j = (reqs.select("request_id", "endpoint", "received_at", "v", get(v, "$.order_id", "bigint").alias("order_id"),
+                     get(v, "$.product_id", "bigint").alias("product_id"), get(v, "$.quantity", "bigint").alias("quantity"))
+             .join(known, F.col("order_id") == F.col("_oid"), "left")
              .join(prods, F.col("product_id") == F.col("_pid"), "left"))
     reason = (F.when(~is_object(v), "malformed")
-               .when(~has_fields(v, fields) | (get(v, "$.quantity", "bigint") < 1), "incomplete")
-               .when(F.col("_oid").isNull(), "unknown_order")
+               .when(~has_fields(v, fields) | (F.col("quantity") < 1), "incomplete")
+               .when(~exists_by_then("_oid"), "unknown_order")
                .when(F.col("_pid").isNull(), "unknown_product"))
     amount = F.when(F.col("endpoint") == "/order_items", get(v, "$.price", "decimal(18,2)"))
-    decided = j.select("request_id", "received_at", reason.alias("reason"), "order_id", "product_id",
-                       "quantity", amount.alias("line_amount"))
+    return j.select("request_id", "received_at", reason.alias("reason"), "order_id", "product_id", "quantity",
+                    amount.alias("line_amount"))
+
+
+def exists_by_then(order_id: str) -> Column:
+    """Whether a joined order was there before the request: ``since`` is NULL or earlier."""
+    return F.col(order_id).isNotNull() & F.coalesce(F.col("since") < F.struct(*REQUEST_ORDER), F.lit(True))
+
+
+def always_there(orders: DataFrame) -> DataFrame:
+    return orders.select("order_id").distinct().withColumn(
+        "since", F.lit(None).cast("struct<received_at:timestamp,request_id:bigint>"))
+
+
+def decide_order_lines(api_requests: DataFrame, shop_orders: DataFrame, products: DataFrame,
+                       order_items: DataFrame) -> DataFrame:
+    """Decide '/cart' and '/order_items' requests; accepted ones get new order_item ids."""
+    decided = judge_order_lines(api_requests, always_there(shop_orders), products)
     accepted = assign_identity(decided.where(F.col("reason").isNull()), REQUEST_ORDER,
                                _max_of(order_items, "order_item_id"), "order_item_id")
     rejected = decided.where(F.col("reason").isNotNull()).withColumn(
@@ -267,17 +291,19 @@ def add_order_lines(api_requests: DataFrame, shop_orders: DataFrame, products: D
     """Append new accepted cart and order-line requests to the raw layer's order lines.
 
     Cart lines carry no price; order-line requests carry a line subtotal, stored
-    as a unit price (subtotal / quantity).  Order headers are left unchanged.
+    as a unit price (subtotal / quantity).  Order headers are left unchanged.  The
+    result shows a quantity beyond 32 bits as NULL; the stored line keeps it.
     """
     def publish(decisions: DataFrame) -> None:
         lines = decisions.where("accepted").withColumns({
-            "price": F.col("line_amount") / F.col("quantity"), "created_at": F.col("received_at")})
+            "price": F.try_divide("line_amount", "quantity"), "created_at": F.col("received_at")})
         append_missing(lines, raw, "order_items", "order_item_id")
 
     def decide(new: DataFrame) -> DataFrame:
         return decide_order_lines(new, shop_orders, products, new.sparkSession.read.parquet(f"{raw}/order_items"))
 
-    return decide_once(api_requests, f"{raw}/intake/order_lines", decide, publish).drop("received_at")
+    decisions = decide_once(api_requests, f"{raw}/intake/order_lines", decide, publish).drop("received_at")
+    return decisions.withColumn("quantity", F.col("quantity").try_cast("int"))
 
 
 # ---------------------------------------------------------------------------
@@ -286,44 +312,55 @@ def add_order_lines(api_requests: DataFrame, shop_orders: DataFrame, products: D
 UPDATABLE = ("order_status", "payment_method")
 
 
-def order_updates(api_requests: DataFrame) -> DataFrame:
-    """The last request per (order, column) among well-formed '/orders/update' requests:
-    ``order_id, status_update, payment_update`` (each a struct holding the new value, NULL when
-    the column is not updated)."""
+def parse_updates(api_requests: DataFrame) -> DataFrame:
+    """Every '/orders/update' request: the order, the column it sets and the value; ``reason`` if it can change nothing."""
     reqs = requests(api_requests, "/orders/update")
     column = first_key("body", "$.col_set")
-    filter_key = first_key("body", "$.col_filter")
-    usable = reqs.where(is_object(F.col("v")) & column.isin(*UPDATABLE) & (filter_key == "order_id"))
     value = F.when(column == "order_status", field_text("body", "$.col_set.order_status")).otherwise(
         field_text("body", "$.col_set.payment_method"))
-    ups = usable.select(
-        get(F.col("v"), "$.col_filter.order_id", "bigint").alias("order_id"),
-        column.alias("column"), value.alias("value"),
-        F.struct(*REQUEST_ORDER).alias("_at"))
-    latest = {}
+    allowed = column.isin(*UPDATABLE) & (first_key("body", "$.col_filter") == "order_id")
+    order_id = get(F.col("v"), "$.col_filter.order_id", "bigint")
+    reason = (F.when(~is_object(F.col("v")), "malformed").when(~F.coalesce(allowed, F.lit(False)), "not_allowed")
+               .when(order_id.isNull(), "unknown_order"))
+    return reqs.select(*REQUEST_ORDER, order_id.alias("order_id"), column.alias("column"), value.alias("value"),
+                       reason.alias("reason"))
+
+
+def latest_updates(updates: DataFrame) -> DataFrame:
+    """The last update per order and column: ``order_id`` and, for each column, a struct with the new value (NULL when
+    the column is not updated)."""
+    latest = []
     for c in UPDATABLE:
         hit = F.col("column") == c
-        latest[c] = F.max_by(F.when(hit, F.struct(F.col("value").alias("value"))),
-                             F.when(hit, F.col("_at"))).alias(f"_{c}")
-    return ups.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(*latest.values())
+        latest.append(F.max_by(F.when(hit, F.struct(F.col("value").alias("value"))),
+                               F.when(hit, F.struct(*REQUEST_ORDER))).alias(f"_{c}"))
+    return updates.groupBy("order_id").agg(*latest)
+
+
+def apply_updates(orders: DataFrame, latest: DataFrame) -> DataFrame:
+    j = orders.join(latest, "order_id", "left")
+    return j.select(*[F.when(F.col(f"_{c}").isNotNull(), F.col(f"_{c}.value")).otherwise(F.col(c)).alias(c)
+                      if c in UPDATABLE else c for c in orders.columns])
 
 
 def update_order_status(shop_orders: DataFrame, api_requests: DataFrame) -> DataFrame:
     """Distinct orders with the latest update of each column applied; unknown ids change nothing."""
-    orders = one_per_key(shop_orders, "order_id")
-    j = orders.join(order_updates(api_requests), "order_id", "left")
-    out = j
-    for c in UPDATABLE:
-        out = out.withColumn(c, F.when(F.col(f"_{c}").isNotNull(), F.col(f"_{c}.value")).otherwise(F.col(c)))
-    return out.select(*shop_orders.columns)
+    return apply_updates(one_per_key(shop_orders, "order_id"),
+                         latest_updates(parse_updates(api_requests).where("reason IS NULL")))
+
+
+def change_orders(spark: SparkSession, raw: str, latest: DataFrame) -> None:
+    """Apply updates to the raw layer's orders, rewriting only the days that hold one of them."""
+    path = f"{raw}/shop_orders"
+    days = read_written(spark, path, ["order_id", "created_at"]).join(latest, "order_id", "left_semi").select(F.to_date("created_at"))
+    replace_days(spark, path, "created_at", days, lambda orders: apply_updates(orders, latest))
 
 
 def update_orders(api_requests: DataFrame, raw: str) -> DataFrame:
-    """Apply update requests to the raw layer's orders and return the stored table."""
+    """Apply update requests to the raw layer's orders and return the distinct stored orders."""
     spark = api_requests.sparkSession
-    orders = read_written(spark, f"{raw}/shop_orders", spec("shop_orders").columns)
-    return rewrite_table(spark, f"{raw}/shop_orders", update_order_status(orders, api_requests),
-                         day_partition_of="created_at")
+    change_orders(spark, raw, latest_updates(parse_updates(api_requests).where("reason IS NULL")))
+    return one_per_key(read_written(spark, f"{raw}/shop_orders", spec("shop_orders").columns), "order_id")
 
 
 # ---------------------------------------------------------------------------
@@ -580,7 +617,7 @@ def add_order_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def update_order_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply update requests to a fresh copy of the orders."""
     t, raw = ShopTables(spark, source_dir), new_run_dir(spark, "update_order_status")
-    write_table(t.shop_orders, f"{raw}/shop_orders", "overwrite", day_partition_of="created_at")
+    write_table(t.shop_orders, f"{raw}/shop_orders", "overwrite")
     return update_orders(t.api_requests, raw)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from emporium.functions.dates import parse_second_text, to_second_text
 from emporium.functions.text import norm_lower
 from emporium.operators.dedupe import one_per_key
-from emporium.sources.lake import rewrite_table
+from emporium.sources.lake import day_column, replace_days
 from emporium.sources.tables import ShopTables
 
 
@@ -91,11 +91,11 @@ def purge_cancelled_orders(spark: SparkSession, orders_path: str,
                            cutoff: dt.datetime = PURGE_CUTOFF) -> DataFrame:
     """Delete cancelled orders created before ``cutoff`` from the orders table at ``orders_path``.
 
-    Every other row stays as stored, duplicates included.  The table is
-    rewritten in full through a staging copy, so day partitions the purge
-    empties disappear.  Returns the rewritten table.
+    Every other row stays as stored, duplicates included, and so do the files of
+    days without such orders.  Returns the table as it then stands.
     """
-    current = spark.read.parquet(orders_path)
-    columns = [c for c in current.columns if not c.endswith("_day")]
-    kept = delete_where(current.select(*columns), purge_predicate(cutoff))
-    return rewrite_table(spark, orders_path, kept, day_partition_of="created_at")
+    gone = purge_predicate(cutoff)
+    stored = spark.read.parquet(orders_path)
+    replace_days(spark, orders_path, "created_at", stored.where(gone).select(F.to_date("created_at")),
+                 lambda orders: delete_where(orders, gone))
+    return spark.read.parquet(orders_path).drop(day_column("created_at"))

@@ -7,11 +7,15 @@ few well-sized files instead of one file per task.
 
 Parquet tables cannot be overwritten while they are read, so rewrites of a
 table by a function of itself (delete, update, upsert) go through a staging
-copy in the run's scratch folder first.
+copy first.  ``replace_days`` rewrites only the days that change and completes a
+replacement that was stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -19,6 +23,9 @@ from emporium.session import lake_root, new_run_dir
 
 MODES = ("append", "overwrite")
 
+# Small writes of one table that run side by side.
+PARALLEL_WRITES = 8
+
 
 def lake_path(spark: SparkSession, layer: str, table: str) -> str:
     return f"{lake_root(spark)}/{layer}/{table}"
@@ -81,6 +88,61 @@ def rewrite_table(spark: SparkSession, path: str, new_contents: DataFrame,
     return read_written(spark, path, new_contents.columns)
 
 
+def replace_days(spark: SparkSession, path: str, column: str, days: DataFrame,
+                 change: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace some day partitions of a table and leave the files of all other days as they are.
+
+    ``days`` holds dates in its only column.  ``change`` turns the stored rows of these
+    days into what the days shall hold; a row must not leave for another day.  A day left
+    without rows stays as an empty partition.  The new rows are kept beside the table
+    until they are in place, so the next call completes a replacement that was
+    stopped.  One job at a time may change a table.  A table without day partitions is rewritten.
+    """
+    finish_replacement(spark, path)
+    part, stored = day_column(column), spark.read.parquet(path)
+    rows = stored.select(*[c for c in stored.columns if c != part])
+    if part not in stored.columns:
+        rewrite_table(spark, path, change(rows))
+        return
+    wanted = {r[0] for r in days.distinct().collect()}
+    if not wanted:
+        return
+    inside = F.col(part).isin(sorted(wanted - {None})) | (F.col(part).isNull() if None in wanted else F.lit(False))
+    new = with_day_partition(change(stored.where(inside).select(*rows.columns)), column)
+    new.write.mode("overwrite").parquet(f"{path}/_changes/rows")
+    filled = {r[0] for r in spark.read.parquet(f"{path}/_changes/rows").select(part).distinct().collect()}
+    if filled - wanted:
+        raise ValueError(f"rows of {path} would move to days that are not replaced: {sorted(map(str, filled - wanted))[:5]}")
+    _log_replacement(spark, path, part, sorted(map(str, wanted - filled)), False)
+    finish_replacement(spark, path)
+
+
+def _log_replacement(spark: SparkSession, path: str, part: str, emptied: list[str], done: bool) -> None:
+    row = spark.createDataFrame([(part, emptied, done)], "part string, emptied array<string>, done boolean")
+    row.withColumn("at", F.current_timestamp()).write.mode("append").parquet(f"{path}/_changes/log")
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Put the rows of the latest replacement in place, unless that is done."""
+    if not table_exists(spark, f"{path}/_changes/log"):
+        return
+    last = spark.read.parquet(f"{path}/_changes/log").agg(F.max(F.struct("at", "done", "part", "emptied"))).first()[0]
+    if last.done:
+        return
+    rows = spark.read.parquet(f"{path}/_changes/rows")
+    (rows.hint("rebalance", last.part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(last.part).parquet(path))
+    none = spark.createDataFrame([], rows.drop(last.part).schema)
+
+    def clear(day: str) -> None:
+        name = "__HIVE_DEFAULT_PARTITION__" if day == "None" else day
+        none.write.mode("overwrite").parquet(f"{path}/{last.part}={name}")
+
+    with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
+        list(pool.map(clear, last.emptied))
+    _log_replacement(spark, path, last.part, [], True)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table is stored under ``path``.
 

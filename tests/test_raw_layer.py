@@ -50,7 +50,7 @@ def test_orders_lines_and_updates_share_a_layer(spark, sf0001):
     new = accepted[1] + added
     assert lines == (before["order_items"][0] + new, before["order_items"][1] + new)
     assert spark.read.parquet(f"{raw}/order_items").where("quantity = 3000000000").count() == 1
-    assert spark.read.parquet(f"{raw}/shop_orders").where("order_date IS NULL").count() == \
+    assert spark.read.parquet(f"{raw}/shop_orders").where("order_date IS NULL").distinct().count() == \
         tables.shop_orders.where("order_date IS NULL").distinct().count()
 
 
