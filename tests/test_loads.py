@@ -1,16 +1,20 @@
 """Load paths: configurable ETL, JDBC append, layer DDL and CSV reading."""
 
+import datetime as dt
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from emporium.plans import loads
+from emporium.plans import customers, lakehouse, loads
+from emporium.session import new_run_dir
 from emporium.sources.files import read_csv_by_position
-from emporium.sources.lake import lake_path
+from emporium.sources.jdbc import append_whole, create_table, read_ranges
+from emporium.sources.lake import lake_path, table_exists
 from emporium.sources.tables import ShopTables
-from emporium.specs import CUSTOMERS
+from emporium.specs import CUSTOMERS, SOURCE_TABLES
 
 from tests.compare import data_dir, duck
 
@@ -41,17 +45,68 @@ def test_extract_precedence_prefers_sql_over_table(spark):
     assert [r.x for r in loads.extract(spark, cfg).collect()] == [7]
 
 
-def test_jdbc_append_keeps_only_rows_meeting_source_rules(spark):
-    source = data_dir("odd")
-    got = loads.jdbc_append_job(spark, source)
-    customers = ShopTables(spark, source).customers
-    ok, _ = loads.valid_for_source(customers.distinct(), CUSTOMERS)
-    for key in ("customer_id", "email", "phone"):
-        dup = ok.groupBy(key).count().where("count > 1").select(key)
-        ok = ok.join(dup, key, "left_anti")
-    ok = ok.select(*CUSTOMERS.columns)
-    assert got.count() == ok.count() > 0
-    assert got.exceptAll(ok).count() == 0
+def test_customers_appended_to_a_database(spark):
+    # Customers made up for this test; the database holds 1 already.
+    url = f"jdbc:derby:memory:customers_{uuid.uuid4().hex[:12]};create=true"
+    create_table(spark, url, "customers", CUSTOMERS)
+
+    def customer(number, email, phone, day=1, name="n", gender="F"):
+        return number, name, gender, email, phone, "US ", dt.datetime(2021, 3, 14, 2, 30, day), None
+
+    quarantine = new_run_dir(spark, "refused")
+
+    def append(*rows):
+        stored = loads.append_customers_to_database(spark, spark.createDataFrame(rows, CUSTOMERS.schema), url, quarantine)
+        return {r.customer_id: r.phone for r in stored.collect()}
+
+    assert append(customer(1, "a", "1")) == {1: "1"}
+    assert append(customer(1, "b", "9"), customer(2, "c", "2", 1), customer(2, "c", "22", 5), customer(2, "c", "22", 5),
+                  customer(3, "c ", "3"), customer(4, "d", "22"), customer(5, "a", "5"), customer(6, "e", None),
+                  customer(7, "f", "7", gender="long"), customer(8, "g", "8")) == {1: "1", 2: "22", 8: "8"}
+    refused = {(r.customer_id, r.phone): r.reason for r in spark.read.parquet(quarantine).collect()}
+    assert refused == {
+        (1, "9"): "customer_id is in the database", (2, "2"): "another row has this customer_id",
+        (3, "3"): "another row has this email", (4, "22"): "another row has this phone", (5, "5"): "email is in the database",
+        (6, None): "missing: phone", (7, "7"): "too long: gender"}
+
+    # The database itself refuses a row that breaks a rule, and then takes none of the others.
+    with pytest.raises(Exception, match="duplicate key"):
+        append_whole(spark.createDataFrame([customer(20, "x", "20"), customer(2, "y", "21")], CUSTOMERS.schema), url, "customers", CUSTOMERS)
+    assert read_ranges(spark, url, "customers", CUSTOMERS).count() == 3
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_database_loads_go_on_where_the_raw_tables_end(spark, zone):
+    tables, run = ShopTables(spark, data_dir("sf0.001")), new_run_dir(spark, "database")
+    url = f"jdbc:derby:memory:shop_{uuid.uuid4().hex[:12]};create=true"
+    java = spark._jvm.java.util.TimeZone
+    java.setDefault(java.getTimeZone(zone))
+    try:
+        for spec in SOURCE_TABLES:
+            create_table(spark, url, spec.name, spec, constraints=False)
+            append_whole(tables.table(spec.name), url, spec.name, spec)
+        loads.load_database(spark, url, f"{run}/raw", f"{run}/rejected", f"{run}/cutoffs", rows_per_task=500)
+        for spec in SOURCE_TABLES:
+            wanted = tables.table(spec.name).where(~loads.lacks_lake_value(spec))
+            loaded = spark.read.parquet(f"{run}/raw/{spec.name}").select(*spec.columns)
+            assert loaded.exceptAll(wanted).count() == 0 and loaded.count() == wanted.count()
+        again = loads.load_database(spark, url, f"{run}/raw", f"{run}/rejected", f"{run}/cutoffs")
+        assert again.where("rows_loaded > 0").count() == 0
+    finally:
+        java.setDefault(java.getTimeZone("UTC"))
+
+
+def test_a_failed_layer_stops_the_lakehouse(spark, monkeypatch):
+    root, source = new_run_dir(spark, "lakehouse"), ShopTables(spark, data_dir("sf0.001"))
+
+    def fail(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(customers, "curate_customers", fail)
+    with pytest.raises(RuntimeError, match="stopped"):
+        lakehouse.build_lakehouse(spark, source, root, customers.DEFAULT_RUN_TS)
+    assert table_exists(spark, f"{root}/raw/order_items")
+    assert not table_exists(spark, f"{root}/curated/customers") and not table_exists(spark, f"{root}/star/dim_date")
 
 
 def test_create_layers_is_idempotent(spark):
