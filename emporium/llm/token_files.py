@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 from itertools import chain
 
@@ -31,6 +32,8 @@ from emporium.llm.words import mix, sums
 from emporium.session import new_run_dir
 
 END = 1
+# Pieces between spaces, and lower-case words, whose ids a worker remembers.
+PIECES, WORDS = 600_000, 400_000
 NO_KEY = -(1 << 63)
 
 # A word of Latin letters, which the vocabulary keeps whole before merging, and perhaps one mark after it.
@@ -41,7 +44,8 @@ class WordEncoder:
     """Encodes texts with the tokenizers library, for vocabularies that lower-case and drop white space.
 
     Such a vocabulary encodes the parts between spaces independently, so their
-    ids can be remembered.  Plain words go straight to the library's merge model.
+    ids can be remembered.  Plain words go straight to the library's merge model, once for
+    all their capitals and marks.
     """
 
     def __init__(self, path: str):
@@ -50,24 +54,32 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
         self.characters = dict(enumerate(byte_characters()))
-        self.lexicon = Lexicon(self._encode_new)
+        self.lexicon = Lexicon(self._encode_new, PIECES)
+        self.merged: dict[str, bytes] = {}
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
 
-    def _merge(self, word: str) -> list[int]:
+    def _merge(self, word: str) -> bytes:
+        """A lower-case word's ids, as 32-bit numbers in a row."""
         if not word.isascii():
             word = word.encode().decode("latin-1").translate(self.characters)
-        return [token.id for token in self.model.tokenize(word)]
+        return array("i", [token.id for token in self.model.tokenize(word)]).tobytes() if word else b""
+
+    def _merge_all(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of some words at least. When too many are held, only the given ones stay."""
+        new = words - self.merged.keys()
+        if len(self.merged) + len(new) > WORDS:
+            self.merged = {word: self.merged[word] for word in words - new}
+        self.merged.update((word, self._merge(word)) for word in new)
+        return self.merged
 
     def _encode_new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        marks = {mark: self._merge(mark) if mark else [] for mark in ("", ".", ",")}
         plain = [PLAIN.fullmatch(p) for p in pieces]
         words = [(m[1].lower(), m[2]) if m else None for m in plain]
-        merged = {word: self._merge(word) for word in {w[0] for w in words if w}}
+        merged = self._merge_all({part for w in words if w for part in w})
         others = iter(self.tokenizer.encode_batch_fast([p for p, w in zip(pieces, words) if not w],
                                                        add_special_tokens=False))
-        ids = [merged[w[0]] + marks[w[1]] if w else next(others).ids for w in words]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum())), lengths
+        ids = [merged[w[0]] + merged[w[1]] if w else array("i", next(others).ids).tobytes() for w in words]
+        return np.frombuffer(b"".join(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
 
     def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each text."""
