@@ -199,10 +199,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents as they are, one of each class: the one with the smallest key."""
+    """The documents as they are, one of each class: the one with the smallest key.
+
+    Rows equal in key and text count once.  Two 64-bit hashes tell rows apart, so
+    unrelated documents that share the first are both kept.
+    """
     kept = near_duplicates(docs, key, text).where("keep").select(F.col("row").alias("_row")).distinct()
-    rows = docs.select(F.struct("*").alias("_all"), F.xxhash64(key, text).alias("_row"))
-    return rows.join(kept, "_row").dropDuplicates(["_row"]).select("_all.*")
+    rows = docs.select(F.struct("*").alias("_all"), F.xxhash64(key, text).alias("_row"),
+                       F.xxhash64(F.lit(1), key, text).alias("_also"))
+    return rows.join(kept, "_row").dropDuplicates(["_row", "_also"]).select("_all.*")
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,8 @@ one number for each hashed part, and whole texts are scored with table lookups.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -36,6 +38,8 @@ SCALE = 100
 SAMPLE = (6000, 2500)
 # Weighing a text takes about a hundred times its size in memory.
 TRAINING_BYTES = 1 << 19
+# Log odds of every text when labels don't tell the classes apart: a score of 0.25, which rejects nothing.
+UNKNOWN = -math.log(3)
 
 
 def subwords(words: Words, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,14 +93,15 @@ def fit(parts: list[np.ndarray], weights: list[np.ndarray], labels: np.ndarray)
     Returns each part's share of the log odds, and the constant.  Parts that no
     text has stay at zero, so unseen n-grams say nothing.
     """
+    if len(set(labels.tolist())) < 2:
+        return np.zeros(PARTS), UNKNOWN
     random = np.random.default_rng(1)
     embeddings, gathered = np.zeros((PARTS, DIMENSIONS), np.float32), np.full(PARTS, FLOOR, np.float32)
     softmax, constant = random.normal(0, 0.3, (DIMENSIONS, 2)), np.zeros(2)
     softmax_gathered, constant_gathered = np.full((DIMENSIONS, 2), 1e-6), np.full(2, 1e-6)
     batches: list[np.ndarray] = []
-    if len(set(labels.tolist())) == 2:
-        while len(batches) < STEPS:
-            batches += np.split(random.permutation(len(labels)), range(BATCH, len(labels), BATCH))
+    while len(batches) < STEPS:
+        batches += np.split(random.permutation(len(labels)), range(BATCH, len(labels), BATCH))
     for rows in batches[:STEPS]:
         if len(rows):
             own, sizes = np.concatenate([parts[r] for r in rows]), np.array([len(parts[r]) for r in rows])
@@ -119,7 +124,7 @@ def fit(parts: list[np.ndarray], weights: list[np.ndarray], labels: np.ndarray)
 def train(labelled: DataFrame) -> tuple[np.ndarray, float]:
     """Fit a model to ``text`` and ``label`` (0 or 1) in one task; the caller bounds the rows.
 
-    Without rows of both classes every text scores 0.5.
+    Without texts of both classes every text scores 0.25.
     """
     bound_batches(labelled.sparkSession)
 
@@ -139,12 +144,15 @@ def train(labelled: DataFrame) -> tuple[np.ndarray, float]:
     found = (labelled.select("text", F.col("label").cast("int").alias("label"))
                      .mapInArrow(weigh, "label int, parts array<int>, weights array<float>")
                      .repartition(1).mapInPandas(learn, "shares array<double>, constant double").first())
-    return (np.array(found["shares"]), found["constant"]) if found else (np.zeros(PARTS), 0.0)
+    return (np.array(found["shares"]), found["constant"]) if found else (np.zeros(PARTS), UNKNOWN)
 
 
 def score_texts(docs: DataFrame, model: tuple[np.ndarray, float], text: str = "text", score: str = "score",
                 drop: tuple[str, ...] = ()) -> DataFrame:
-    """Add the probability that each text is toxic. Texts without words get what the constant alone gives."""
+    """Add the probability that each text is toxic; a column of the score's name is replaced.
+
+    Texts without words, null ones included, get what the constant alone gives.
+    """
     shares, constant = model[0].astype(np.float32), model[1]
 
     def rate(part: pa.RecordBatch) -> dict[str, pa.Array]:
