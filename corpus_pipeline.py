@@ -4,6 +4,9 @@ Each stage takes the session, the documents that the stage before kept, and the
 folder of the tables, and returns documents.  ``run`` writes every stage's
 result as Parquet under ``spark.checkpoint.dir`` and reads it again for the
 next, so a lost executor repeats one stage at most.
+
+Null texts read as empty and are near duplicates of nothing but each other; other columns may hold
+anything and pass through unchanged.  An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -15,16 +18,20 @@ from emporium.session import new_run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that score 0.5 or more; the model learns from labelled documents among these."""
+    """Drop documents that score 0.5 or more; the model learns from labelled documents among these.
+
+    Labels that don't show both classes reject nothing.
+    """
     model = toxicity.train_from_labels(docs, spark.read.parquet(f"{root}/labels.parquet"))
     kept = toxicity.score_texts(docs.select(F.struct("*").alias("row"), F.col("text").alias("_text")), model, "_text", drop=("_text",))
     return kept.where("score < 0.5").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop lines found in three documents or more, but for one of them. Every document stays."""
-    kept = line_dedup.drop_repeated_lines(docs)
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Drop lines found in three documents or more, but for one of them. Every document stays; ``n_chars`` is renewed."""
+    kept = line_dedup.drop_repeated_lines(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
+    renewed = {"text": F.col("text"), "n_chars": F.length("text")}
+    return kept.select(*[renewed.get(f.name, F.col("row")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema.fields])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -38,7 +45,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Add each document's token ids and their number."""
+    """Add each document's token ids (``ids``) and their number (``n_tokens``), replacing columns of these names."""
     return byte_pairs.encode_texts(docs, byte_pairs.default_vocabulary()).withColumn("n_tokens", F.size("ids"))
 
 
