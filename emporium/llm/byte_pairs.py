@@ -12,11 +12,12 @@ import json
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from tokenizers import Regex, pre_tokenizers
 
 from emporium.llm.arrow_columns import add_columns, list_array, ragged
 from emporium.llm.lexicon import Lexicon, byte_characters
@@ -28,9 +29,25 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 # Parts that are encoded independently: a run of other characters with the space before it, or white space.
 PARTS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 
-# The split pattern of byte-level vocabularies of this kind: endings, letters, digits, other marks, white space.
-WORDS = regex.compile(
-    rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+
+
+@lru_cache(maxsize=None)
+def split_pattern() -> re.Pattern:
+    """The split pattern of byte-level vocabularies of this kind: endings, letters, digits, other marks, white space.
+
+    Which characters are letters or digits depends on the version of Unicode, so the tokenizers library is asked.
+    """
+    every = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+
+    def members(kind: str) -> str:
+        others = pre_tokenizers.Split(Regex(rf"\p{{{kind}}}+"), "removed").pre_tokenize_str(every)
+        ends = [0, *chain.from_iterable(place for _, place in others), len(every)]
+        return "".join(f"{re.escape(every[begin])}-{re.escape(every[end - 1])}" for begin, end in zip(ends[::2], ends[1::2]) if begin < end)
+
+    letters, digits = members("L"), members("N")
+    return re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{digits}]+| ?[^{SPACE}{letters}{digits}]+"
+                      rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+
 
 NO_RANK = 1 << 40
 
@@ -58,6 +75,7 @@ class BytePairs:
         self.token_lengths = np.array([len(t) for t in tokens], np.int64)
         self.token_begins = np.cumsum(self.token_lengths) - self.token_lengths
         self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.words = split_pattern()
         self.lexicon = Lexicon(self._encode_parts)
 
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +105,7 @@ class BytePairs:
         return np.concatenate(whole_symbols)[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
 
     def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        split = [[p] if p in self.special else WORDS.findall(p) for p in parts]
+        split = [[p] if p in self.special else self.words.findall(p) for p in parts]
         distinct = list({w for words in split for w in words})
         ids, lengths = self.merge([b"" if w in self.special else w.encode() for w in distinct])
         for i, w in enumerate(distinct):

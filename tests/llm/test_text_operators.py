@@ -31,6 +31,18 @@ def words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
 
 
+def test_every_character_splits_words_as_in_the_library():
+    path = byte_pairs.default_vocabulary()
+    library, own = Tokenizer.from_file(path), byte_pairs.BytePairs(path)
+    texts = [f"a{chr(c)}'s {chr(c)}" for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for begin in range(0, len(texts), 100_000):
+        part = texts[begin:begin + 100_000]
+        ids, lengths = own.encode(part)
+        want = [e.ids for e in library.encode_batch_fast(part, add_special_tokens=False)]
+        assert lengths.tolist() == list(map(len, want))
+        assert ids.tolist() == [i for own_ids in want for i in own_ids]
+
+
 def test_byte_pairs_equal_the_library_and_decode_back(docs):
     path = byte_pairs.default_vocabulary()
     library = Tokenizer.from_file(path)
