@@ -28,7 +28,8 @@ def day_digests(df: DataFrame, column: str) -> DataFrame:
     return df.groupBy(F.to_date(column).alias("day")).agg(F.struct(F.count(F.lit(1)), *sums).alias("digest"))
 
 
-def _on_days(column: str, days: list) -> Column:
+def on_days(column: str, days: list) -> Column:
+    """Whether a time falls on one of the days, which may include None for no time."""
     known = [d for d in days if d is not None]
     return F.to_date(column).isin(known) | (F.col(column).isNull() if len(known) < len(days) else F.lit(False))
 
@@ -59,11 +60,11 @@ def sync_table(spark: SparkSession, source: DataFrame, raw_path: str, spec: Tabl
         return spark.createDataFrame([], CHANGES)
 
     # One reading of the source decides both what is reported and what is applied.
-    write_table(source.where(_on_days(column, days)), f"{run}/rows")
+    write_table(source.where(on_days(column, days)), f"{run}/rows")
     rows = spark.read.parquet(f"{run}/rows")
-    keys = changed_keys(rows, raw.where(_on_days(column, days)), spec.key)
+    keys = changed_keys(rows, raw.where(on_days(column, days)), spec.key)
     # A key found on one side only may have rows on days that are equal on both.
-    elsewhere = raw.where(~_on_days(column, days)).select(F.col(spec.key).cast("bigint").alias("_held")).distinct()
+    elsewhere = raw.where(~on_days(column, days)).select(F.col(spec.key).cast("bigint").alias("_held")).distinct()
     op = F.when(F.col("_held").isNotNull() | (F.col("new") & F.col("old")), "update").when(F.col("new"), "insert").otherwise("delete")
     changes = keys.join(elsewhere, F.col("row_key") == F.col("_held"), "left").select(
         F.lit(spec.name).alias("table_name"), "row_key", op.alias("op"))
