@@ -89,7 +89,7 @@ def rewrite_table(spark: SparkSession, path: str, new_contents: DataFrame,
 
 
 def replace_days(spark: SparkSession, path: str, column: str, days: DataFrame,
-                 change: Callable[[DataFrame], DataFrame]) -> None:
+                 change: Callable[[DataFrame], DataFrame], keep_files: bool = True) -> None:
     """Replace some day partitions of a table and leave the files of all other days as they are.
 
     ``days`` holds dates in its only column.  ``change`` turns the stored rows of these
@@ -97,6 +97,9 @@ def replace_days(spark: SparkSession, path: str, column: str, days: DataFrame,
     without rows stays as an empty partition.  The new rows are kept beside the table
     until they are in place, so the next call completes a replacement that was
     stopped.  One job at a time may change a table.  A table without day partitions is rewritten.
+
+    Many small partitions are slow to replace one by one: without ``keep_files`` the table is written anew if
+    more than half of its days change.
     """
     finish_replacement(spark, path)
     part, stored = day_column(column), spark.read.parquet(path)
@@ -107,31 +110,36 @@ def replace_days(spark: SparkSession, path: str, column: str, days: DataFrame,
     wanted = {r[0] for r in days.distinct().collect()}
     if not wanted:
         return
+    whole = not keep_files and 2 * len(wanted) > stored.select(part).distinct().count()
     inside = F.col(part).isin(sorted(wanted - {None})) | (F.col(part).isNull() if None in wanted else F.lit(False))
-    new = with_day_partition(change(stored.where(inside).select(*rows.columns)), column)
-    new.write.mode("overwrite").parquet(f"{path}/_changes/rows")
-    filled = {r[0] for r in spark.read.parquet(f"{path}/_changes/rows").select(part).distinct().collect()}
+    inside = F.coalesce(inside, F.lit(False))
+    new = with_day_partition(change(stored.where(inside).select(*rows.columns)), column).withColumn("_others", F.lit(False))
+    if whole:
+        others = with_day_partition(stored.where(~inside).select(*rows.columns), column)
+        new = new.unionByName(others.withColumn("_others", F.lit(True)))
+    new.write.mode("overwrite").parquet(f"{path}__changes/rows")
+    filled = {r[0] for r in spark.read.parquet(f"{path}__changes/rows").where("NOT _others").select(part).distinct().collect()}
     if filled - wanted:
         raise ValueError(f"rows of {path} would move to days that are not replaced: {sorted(map(str, filled - wanted))[:5]}")
-    _log_replacement(spark, path, part, sorted(map(str, wanted - filled)), False)
+    _log_replacement(spark, path, part, [] if whole else sorted(map(str, wanted - filled)), whole, False)
     finish_replacement(spark, path)
 
 
-def _log_replacement(spark: SparkSession, path: str, part: str, emptied: list[str], done: bool) -> None:
-    row = spark.createDataFrame([(part, emptied, done)], "part string, emptied array<string>, done boolean")
-    row.withColumn("at", F.current_timestamp()).write.mode("append").parquet(f"{path}/_changes/log")
+def _log_replacement(spark: SparkSession, path: str, part: str, emptied: list[str], whole: bool, done: bool) -> None:
+    row = spark.createDataFrame([(part, emptied, whole, done)], "part string, emptied array<string>, whole boolean, done boolean")
+    row.withColumn("at", F.current_timestamp()).write.mode("append").parquet(f"{path}__changes/log")
 
 
 def finish_replacement(spark: SparkSession, path: str) -> None:
     """Put the rows of the latest replacement in place, unless that is done."""
-    if not table_exists(spark, f"{path}/_changes/log"):
+    if not table_exists(spark, f"{path}__changes/log"):
         return
-    last = spark.read.parquet(f"{path}/_changes/log").agg(F.max(F.struct("at", "done", "part", "emptied"))).first()[0]
+    last = spark.read.parquet(f"{path}__changes/log").agg(F.max(F.struct("at", "done", "part", "emptied", "whole"))).first()[0]
     if last.done:
         return
-    rows = spark.read.parquet(f"{path}/_changes/rows")
-    (rows.hint("rebalance", last.part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(last.part).parquet(path))
+    rows = spark.read.parquet(f"{path}__changes/rows").drop("_others")
+    (rows.hint("rebalance", last.part).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static" if last.whole else "dynamic").partitionBy(last.part).parquet(path))
     none = spark.createDataFrame([], rows.drop(last.part).schema)
 
     def clear(day: str) -> None:
@@ -140,7 +148,7 @@ def finish_replacement(spark: SparkSession, path: str) -> None:
 
     with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
         list(pool.map(clear, last.emptied))
-    _log_replacement(spark, path, last.part, [], True)
+    _log_replacement(spark, path, last.part, [], last.whole, True)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

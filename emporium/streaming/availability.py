@@ -26,7 +26,7 @@ def current_availability(spark: SparkSession, source_path: str, result_path: str
                          max_files_per_trigger: int | None = None) -> DataFrame:
     stream = file_stream(spark, source_path, AVAILABILITY_LOGS.schema, max_files_per_trigger)
     upsert_stream(latest_status(stream), result_path, checkpoint, ["product_id"])
-    return read_result(spark, result_path)
+    return read_result(spark, result_path, ["product_id"])
 
 
 def current_availability_job(spark: SparkSession, source_dir: str) -> DataFrame:

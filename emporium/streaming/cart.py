@@ -69,9 +69,9 @@ def sessions_from_parts(parts: DataFrame) -> DataFrame:
 
 
 def cart_sessions(spark: SparkSession, landed_path: str, result_path: str, checkpoint: str) -> DataFrame:
-    upsert_stream(session_product_parts(landed_stream(spark, landed_path)), result_path, checkpoint,
-                  ["session_id", "product_id"])
-    return sessions_from_parts(read_result(spark, result_path)).select(
+    keys = ["session_id", "product_id"]
+    upsert_stream(session_product_parts(landed_stream(spark, landed_path)), result_path, checkpoint, keys)
+    return sessions_from_parts(read_result(spark, result_path, keys)).select(
         "session_id", "customer_id", "session_start", "session_end", "events", "adds", "removes",
         "checked_out", "distinct_products")
 
@@ -82,7 +82,7 @@ def hourly_counts(spark: SparkSession, landed_path: str, result_path: str, check
            .agg(F.count(F.lit(1)).alias("events"))
            .select(F.col("w.start").alias("window_start"), "event_type", "events"))
     upsert_stream(agg, result_path, checkpoint, ["window_start", "event_type"])
-    return read_result(spark, result_path)
+    return read_result(spark, result_path, ["window_start", "event_type"])
 
 
 def abandonment_daily(sessions: DataFrame) -> DataFrame:
@@ -95,14 +95,19 @@ def abandonment_daily(sessions: DataFrame) -> DataFrame:
 
 
 def sliding_adds(spark: SparkSession, landed_path: str, result_path: str, checkpoint: str) -> DataFrame:
-    """Add-to-cart counts per product in 24-hour windows sliding every hour."""
+    """Add-to-cart counts per product in 24-hour windows sliding every hour.
+
+    The stream counts each hour once; reading spreads an hour's count over the 24 windows that hold it.
+    """
     events = landed_stream(spark, landed_path).where(
         (F.col("event_type") == "add_to_cart") & F.col("product_id").isNotNull())
-    agg = (events.groupBy(F.window("event_time", "24 hours", "1 hour").alias("w"), "product_id")
+    agg = (events.groupBy(F.window("event_time", "1 hour").alias("w"), "product_id")
            .agg(F.count(F.lit(1)).alias("adds"))
-           .select(F.col("w.start").alias("window_start"), "product_id", "adds"))
-    upsert_stream(agg, result_path, checkpoint, ["window_start", "product_id"])
-    return read_result(spark, result_path)
+           .select(F.col("w.start").alias("hour"), "product_id", "adds"))
+    upsert_stream(agg, result_path, checkpoint, ["hour", "product_id"])
+    starts = F.explode(F.expr("sequence(hour - INTERVAL 23 HOURS, hour, INTERVAL 1 HOUR)")).alias("window_start")
+    return (read_result(spark, result_path, ["hour", "product_id"]).select(starts, "product_id", "adds")
+            .groupBy("window_start", "product_id").agg(F.sum("adds").alias("adds")))
 
 
 def trending_products(window_counts: DataFrame, k: int = 3) -> DataFrame:

@@ -1,11 +1,14 @@
 """Streaming jobs: final tables equal their batch statements; restarts neither lose nor repeat."""
 
+import datetime as dt
+
 import pytest
-from pyspark.sql import Window, functions as F
+from pyspark.sql import Window, functions as F, types as T
 
 from emporium.session import new_run_dir
-from emporium.specs import CART_EVENTS
-from emporium.streaming import availability, cart, changes, requests
+from emporium.sources.lake import write_table
+from emporium.specs import CART_EVENTS, CUSTOMER_CHANGES, CUSTOMERS
+from emporium.streaming import availability, cart, changes, common, history, requests
 
 from tests.compare import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 
@@ -55,8 +58,6 @@ def test_landing_resumes_from_checkpoint_without_duplicates(spark):
 
 def test_session_parts_roll_up_to_session_measures(spark):
     """Per-(session, product) parts give the same session row as aggregating the session at once."""
-    import datetime as dt
-
     t0 = dt.datetime(2024, 1, 1)
     # Made-up events: one busy session over many products, NULL products and a guest session.
     rows = [("s1", 7, p % 40, "add_to_cart", t0 + dt.timedelta(minutes=p)) for p in range(200)]
@@ -77,3 +78,54 @@ def test_session_parts_roll_up_to_session_measures(spark):
                 "checked_out": any(r[3] == "checkout" for r in mine),
                 "distinct_products": len({r[2] for r in mine if r[2] is not None})}
         assert got[sid] == want
+
+
+def made_up_changes(spark, *changes):
+    """Changes invented for this test: (change_seq, op, customer_id, name)."""
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(seq, op, customer, name, "F", "e", "p", None, t0 + dt.timedelta(days=customer) if name else None, None,
+             t0 + dt.timedelta(hours=seq)) for seq, op, customer, name in changes]
+    return spark.createDataFrame(rows, CUSTOMER_CHANGES.schema).coalesce(1)
+
+
+def test_late_changes_and_restarts_leave_the_right_customers(spark):
+    run = new_run_dir(spark, "late")
+    feed, table, chk = f"{run}/feed", f"{run}/customers", f"{run}/chk"
+    original = spark.createDataFrame([(c, "old", "F", "e", "p", None, dt.datetime(2024, 1, 9), None, None) for c in (1, 2, 3)],
+                                     T.StructType([*CUSTOMERS.schema, T.StructField("last_change_seq", T.LongType())]))
+    write_table(original, table, day_partition_of="registration_date")
+
+    def arrive(*news):
+        made_up_changes(spark, *news).write.mode("append").parquet(feed)
+        stored = changes.apply_customer_changes(spark, table, feed, f"{run}/last", chk)
+        history.customer_history(spark, feed, f"{run}/landed", f"{run}/history", f"{run}/chk-history")
+        return {r.customer_id: r.name for r in stored.collect()}
+
+    assert arrive((5, "update", 1, "five"), (6, "delete", 2, None), (7, "insert", 4, "seven")) == {1: "five", 3: "old", 4: "seven"}
+    # Changes 3 and 4 come late, change 5 comes again, and the new change 8 revives a deleted customer.
+    assert arrive((3, "update", 1, "three"), (4, "update", 2, "four"), (5, "update", 1, "five"), (8, "insert", 2, "eight")) == \
+        {1: "five", 2: "eight", 3: "old", 4: "seven"}
+    versions = {(r.customer_id, r.version): (r.name, r.is_current) for r in spark.read.parquet(f"{run}/history").collect()}
+    assert versions == {(1, 1): ("three", False), (1, 2): ("five", True), (2, 1): ("four", False), (2, 2): ("eight", True),
+                        (4, 1): ("seven", True)}
+
+
+def test_results_read_the_same_after_a_batch_runs_again(spark, monkeypatch):
+    monkeypatch.setattr(common, "WHOLE_EVERY", 3)
+    path = f"{new_run_dir(spark, 'batches')}/result"
+
+    def store(number, *rows):
+        common.store_batch(spark.createDataFrame(rows, "k string, day int, n int"), number, path, ["k", "day"])
+
+    def stored():
+        return {(r.k, r.day): r.n for r in common.read_result(spark, path, ["k", "day"]).collect()}
+
+    store(0, ("a", 1, 1), (None, 1, 1))
+    store(1, ("a", 1, 2), ("b", 1, 1))
+    store(2, ("a", 2, 5))
+    store(2, ("a", 2, 5))
+    assert stored() == {("a", 1): 2, (None, 1): 1, ("b", 1): 1, ("a", 2): 5}
+    store(3, ("b", 1, None))
+    store(4, ("b", 1, 9))
+    store(3, ("b", 1, None))
+    assert stored() == {("a", 1): 2, (None, 1): 1, ("b", 1): 9, ("a", 2): 5}
