@@ -1,18 +1,21 @@
 """Joining texts whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
-Each distinct text has a MinHash signature, cut into trees of a forest.  In a
-tree, texts sorted by signature form a trie; texts that share a prefix are
-candidates.  Prefixes are shortened from the whole signature until a pair at
-the threshold shares one with the target recall.
-
-Candidates are then compared exactly.  Texts that prefixes connect form
-clusters; their shingle sets meet in blocks of bounded size, and each block
-returns a count and one link per text, never the pairs.  Copies of a text are
-counted once with their number.
+Each distinct text has a MinHash signature for every tree of a forest: one
+64-bit integer with a byte for each level.  Sorted, these integers form a prefix
+trie, and texts below the same node share a prefix.  Matching starts with whole
+signatures and shortens the prefix level by level, one tree after another, until
+the least similar pair that counts shares one with the target recall.
+
+Texts that share a prefix are compared exactly, in blocks of bounded size.  A pair
+that meets in several trees is compared in the first of them, and pairs that
+share no prefix are never compared.  A block returns a count and one link for each
+text, never its pairs.  Copies of a text are counted once with their number.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -25,19 +28,25 @@ from emporium.session import new_run_dir
 SHINGLE = 5
 SIMILARITY = 0.8
 TREES = 20
-DEPTH = 10
-RECALL = 0.995
+LEVELS = 8
+RECALL = 0.997
 BLOCK_ROWS = 512
+BLOCK_SHINGLES = 1 << 20
+OUT_ROWS = 4000
+
+FACTORS = mix(np.arange(1, TREES * LEVELS + SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
 
-FACTORS = mix(np.arange(1, TREES * DEPTH + SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
 
+def matched_levels(similarity: float = SIMILARITY, recall: float = RECALL) -> list[int]:
+    """The prefix length of each tree at which pairs of this similarity meet in some tree with the target recall.
 
-def matched_depth(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
-    """The longest prefix that pairs at the threshold share in some tree with the target recall."""
-    depth = DEPTH
-    while depth > 1 and 1 - (1 - similarity ** depth) ** TREES < recall:
-        depth -= 1
-    return depth
+    Prefixes are shortened in turn, so the trees differ by one level at most.
+    """
+    levels, tree = [LEVELS] * TREES, 0
+    while max(levels) > 1 and 1 - np.prod([1 - similarity ** n for n in levels]) < recall:
+        levels[tree] -= 1
+        tree = (tree + 1) % TREES
+    return levels
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,29 +63,28 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix(total[keep]), np.concatenate(([0], np.cumsum(np.where(count, np.maximum(count - SHINGLE + 1, 1), 0))))
 
 
-def sign(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each text with words: two hashes of its words in order, and the prefix of ``depth`` in every tree."""
+def sign(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each text with words: its row, shingles, two hashes of its words in order, and its signature in every tree."""
     hashes, first = shingles(texts)
     rows = np.flatnonzero(np.diff(first))
-    begins = first[rows]
-    order = np.arange(len(hashes), dtype=np.uint64) - np.repeat(begins, np.diff(first)[rows]).astype(np.uint64)
+    begins, sizes = first[rows], np.diff(first)[rows]
+    order = np.arange(len(hashes), dtype=np.uint64) - np.repeat(begins, sizes).astype(np.uint64)
     same = np.stack([np.add.reduceat(mix(hashes + order * f), begins) if len(rows) else hashes for f in FACTORS[:2]])
-    prefixes = np.zeros((len(rows), TREES), np.uint64)
+    signatures = np.zeros((len(rows), TREES), np.uint64)
     for tree in range(TREES if len(rows) else 0):
-        for level in range(depth):
-            least = np.minimum.reduceat(hashes * FACTORS[SHINGLE + tree * DEPTH + level], begins)
-            prefixes[:, tree] = mix(prefixes[:, tree] + least)
-    return rows, same, prefixes
+        for level in range(LEVELS):
+            least = np.minimum.reduceat(hashes * FACTORS[SHINGLE + tree * LEVELS + level], begins)
+            signatures[:, tree] = signatures[:, tree] << np.uint64(8) | mix(least) >> np.uint64(56)
+    return rows, sizes, same, signatures
 
 
-def compare(sets: list[np.ndarray], copies: np.ndarray, similarity: float,
-            side: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def compare(sets: list[np.ndarray], copies: np.ndarray, similarity: float, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each set, how many copies of similar sets there are, and the first set it is connected to.
 
-    With ``side`` only sets of different sides are compared.
+    Only pairs marked in the symmetric matrix ``asked`` count.
     """
     sizes = np.array([len(s) for s in sets])
-    which, codes, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    _, codes, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     owner = np.repeat(np.arange(len(sets)), sizes)
     shared = held[codes] > 1
     order = np.argsort(codes[shared], kind="stable")
@@ -85,13 +93,10 @@ def compare(sets: list[np.ndarray], copies: np.ndarray, similarity: float,
     common = np.zeros((len(sets), len(sets)), np.float32)
     for begin in range(0, int(code[-1]) + 1 if len(code) else 0, 4096):
         part = slice(*np.searchsorted(code, (begin, begin + 4096)))
-        held = np.zeros((len(sets), 4096), np.float32)
+        held = np.zeros((len(sets), min(4096, int(code[-1]) + 1 - begin)), np.float32)
         held[owner[part], code[part] - begin] = 1
         common += held @ held.T
-    linked = common >= similarity * (sizes[:, None] + sizes - common) - 1e-6 * sizes[:, None]
-    np.fill_diagonal(linked, False)
-    if side is not None:
-        linked &= side[:, None] != side
+    linked = asked & (common >= similarity * (sizes[:, None] + sizes - common) - 1e-6 * sizes[:, None])
     root = np.full(len(sets), -1)
     for i in range(len(sets)):
         new = np.array([i]) if root[i] < 0 else np.zeros(0, int)
@@ -101,44 +106,93 @@ def compare(sets: list[np.ndarray], copies: np.ndarray, similarity: float,
     return linked @ copies, root
 
 
-def _verify(clusters: DataFrame, similarity: float) -> DataFrame:
-    """``row``, ``links`` and ``other`` (a connected row) for each text of a cluster and block it is compared with."""
+def _meetings(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pa.Table]]:
+    """The keys and rows of each run of equal keys, also where it spans batches."""
+    held, key = [], None
+    for batch in batches:
+        values = np.stack([batch.column(k).to_numpy().astype(np.int64) for k in keys])
+        cuts = [0, *(np.flatnonzero((values[:, 1:] != values[:, :-1]).any(0)) + 1).tolist(), batch.num_rows]
+        for begin, end in zip(cuts[:-1], cuts[1:]):
+            if begin == end:
+                continue
+            if (own := tuple(values[:, begin].tolist())) != key and held:
+                yield key, pa.Table.from_batches(held)
+                held = []
+            key = own
+            held.append(batch.slice(begin, end - begin))
+    if held:
+        yield key, pa.Table.from_batches(held)
+
+
+def _candidates(texts: DataFrame, levels: list[int]) -> DataFrame:
+    """Texts that share a prefix with others, and the nodes (tree, prefix, blocks) in which they do.
+
+    Where the same texts meet in several trees, the first one stands for all.
+    """
+    unread = ", ".join(str(8 * (LEVELS - n)) for n in levels)
+    below = (texts.select("first", "size", F.posexplode("signature").alias("tree", "labels"))
+                  .select("first", "size", "tree", F.expr(f"shiftrightunsigned(labels, array({unread})[tree])").alias("prefix")))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.least("n", F.col("shingles") / BLOCK_SHINGLES))).cast("int")
+    nodes = (below.groupBy("tree", "prefix")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles"), F.min("first").alias("least"),
+                       F.bit_xor(F.xxhash64("first")).alias("members")).where("n > 1")
+                  .groupBy("n", "shingles", "least", "members").agg(F.min(F.struct("tree", "prefix")).alias("node"))
+                  .select("node.*", blocks.alias("blocks")))
+    return (below.join(nodes, ["tree", "prefix"]).groupBy("first")
+                 .agg(F.collect_list(F.struct("tree", "prefix", "blocks")).alias("nodes")))
+
+
+def _verify(candidates: DataFrame, levels: list[int], similarity: float) -> DataFrame:
+    """``first``, ``links`` and ``other`` (a connected text) for each text and block in which it has links."""
+    unread = np.array([8 * (LEVELS - n) for n in levels], np.uint64)
+    kept = ["first", "copies", "signature", "nodes"]
 
     def sets(batches):
         for part in slices(batches, "text"):
             hashes, first = shingles(part.column("text"))
             own = [np.unique(hashes[a:b]).tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([part.column("row"), part.column("cluster"), part.column("copies"),
-                                              part.column("blocks"), pa.array(own, pa.binary())],
-                                             names=["row", "cluster", "copies", "blocks", "shingles"])
-
-    def result(rows: list[dict]) -> pa.RecordBatch:
-        links, root = compare([np.frombuffer(r["shingles"], np.uint64) for r in rows],
-                              np.array([r["copies"] for r in rows]), similarity,
-                              np.array([r["block"] != r["low"] for r in rows]) if rows[0]["low"] < rows[0]["high"] else None)
-        return pa.RecordBatch.from_arrays([pa.array([r["row"] for r in rows], pa.int64()), pa.array(links, pa.int64()),
-                                           pa.array([rows[i]["row"] for i in root.tolist()], pa.int64())],
-                                          names=["row", "links", "other"])
+            yield pa.RecordBatch.from_arrays([*map(part.column, kept), pa.array(own, pa.binary())], names=[*kept, "shingles"])
+
+    def links(tree: int, low: int, high: int, rows: pa.Table) -> pa.Table:
+        prefixes = np.array(rows["signature"].to_pylist(), np.int64).view(np.uint64)[:, :tree] >> unread[:tree]
+        asked = ~np.eye(len(prefixes), dtype=bool)
+        for earlier in prefixes.T:
+            asked &= earlier[:, None] != earlier
+        if low < high:
+            side = rows["block"].to_numpy() == low
+            asked &= side[:, None] != side
+        used = np.flatnonzero(asked.any(1))
+        if not len(used):
+            return rows.select(["first"]).slice(0, 0)
+        rows = rows.take(used)
+        count, root = compare([np.frombuffer(s, np.uint64) for s in rows["shingles"].to_pylist()], rows["copies"].to_numpy(),
+                              similarity, asked[np.ix_(used, used)])
+        found = np.flatnonzero(count)
+        return pa.table({"first": rows["first"].take(found), "links": count[found], "other": rows["first"].take(root[found])})
 
     def verify(batches):
-        held, key = [], None
-        for batch in batches:
-            for row in batch.to_pylist():
-                if (own := (row["cluster"], row["low"], row["high"])) != key and held:
-                    yield result(held)
-                    held = []
-                key = own
-                held.append(row)
-        if held:
-            yield result(held)
-
-    spread = clusters.mapInArrow(sets, "row long, cluster long, copies long, blocks int, shingles binary")
-    block = F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")
-    spread = (spread.withColumn("block", block).withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                    .select("row", "cluster", "copies", "shingles", "block", F.least("block", "partner").alias("low"),
-                            F.greatest("block", "partner").alias("high")))
-    return (spread.repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high")
-                  .mapInArrow(verify, "row long, links long, other long"))
+        ready = []
+        for (tree, _, low, high), rows in _meetings(batches, ["tree", "prefix", "low", "high"]):
+            if len(found := links(tree, low, high, rows)):
+                ready.append(found)
+            if sum(map(len, ready)) >= OUT_ROWS:
+                yield from pa.concat_tables(ready).combine_chunks().to_batches()
+                ready = []
+        if ready:
+            yield from pa.concat_tables(ready).combine_chunks().to_batches()
+
+    name = "struct<id: bigint, row: bigint>"
+    node = "struct<tree: int, prefix: bigint, blocks: int>"
+    spread = (candidates.select(*kept, "text")
+                        .mapInArrow(sets, f"first {name}, copies long, signature array<long>, nodes array<{node}>, shingles binary")
+                        .select("first", "copies", "signature", "shingles", F.explode("nodes").alias("node"))
+                        .select("first", "copies", "signature", "shingles", "node.*"))
+    spread = (spread.withColumn("block", F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int"))
+                    .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                    .select("first", "copies", "signature", "shingles", "tree", "prefix", "block",
+                            F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")))
+    return (spread.repartition("tree", "prefix", "low", "high").sortWithinPartitions("tree", "prefix", "low", "high")
+                  .mapInArrow(verify, f"first {name}, links long, other {name}"))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -153,49 +207,41 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     spark = docs.sparkSession
     bound_batches(spark)
     path = new_run_dir(spark, "near-duplicates")
-    depth = matched_depth(similarity)
+    levels = matched_levels(similarity)
 
     def signatures(batches):
         for part in slices(batches, "text"):
-            rows, same, prefixes = sign(part.column("text"), depth)
+            rows, sizes, same, signed = sign(part.column("text"))
             at, lengths = np.full(part.num_rows, -1), np.zeros(part.num_rows, np.int64)
             at[rows], lengths[rows] = np.arange(len(rows)), TREES
-            both = [pa.array(np.append(s.view(np.int64), 0)[at], mask=at < 0) for s in same]
-            yield pa.RecordBatch.from_arrays([part.column("row"), part.column("id"), *both, list_array(
-                prefixes.ravel().view(np.int64), lengths, pa.int64())], names=["row", "id", "same", "also", "prefixes"])
-
-    rows = docs.select(F.xxhash64(key, text).alias("row"), F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    rows.mapInArrow(signatures, "row long, id long, same long, also long, prefixes array<long>").write.parquet(f"{path}/signed")
+            own = [pa.array(np.append(s.astype(np.int64), 0)[at], mask=at < 0) for s in (*same, sizes)]
+            yield pa.RecordBatch.from_arrays([part.column("first"), *own, list_array(
+                signed.ravel().view(np.int64), lengths, pa.int64())], names=["first", "same", "also", "size", "signature"])
+
+    name = F.struct(F.col(key).cast("long").alias("id"), F.xxhash64(key, text).alias("row"))
+    rows = docs.select(name.alias("first"), F.col(text).alias("text"))
+    (rows.mapInArrow(signatures, "first struct<id: bigint, row: bigint>, same long, also long, size long, signature array<long>")
+         .write.parquet(f"{path}/signed"))
     signed = spark.read.parquet(f"{path}/signed")
 
-    texts = (signed.where("same IS NOT NULL").groupBy("same", "also")
-                   .agg(F.min(F.struct("row", "prefixes")).alias("first"), F.count(F.lit(1)).alias("copies"))
-                   .select("same", "also", "first.*", "copies"))
-    texts.write.parquet(f"{path}/texts")
+    (signed.where("same IS NOT NULL").groupBy("same", "also")
+           .agg(F.min(F.struct("first", "size", "signature")).alias("text"), F.count(F.lit(1)).alias("copies"))
+           .select("same", "also", "text.*", "copies").write.parquet(f"{path}/texts"))
     texts = spark.read.parquet(f"{path}/texts")
-    nodes = texts.select("row", F.posexplode("prefixes").alias("tree", "prefix"))
-    tries = nodes.groupBy("tree", "prefix").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    clusters = connected_components(nodes.join(tries, ["tree", "prefix"]), "row", "first")
-
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
-    members = (clusters.join(sizes, "component").join(texts.select("row", "copies"), F.col("node") == F.col("row"))
-                       .select("row", F.col("component").alias("cluster"), "copies", "blocks"))
-    candidates = rows.select("row", "text").join(members, "row").dropDuplicates(["row"])
-    _verify(candidates, similarity).write.parquet(f"{path}/links")
+    candidates = texts.select("first", "copies", "signature").join(_candidates(texts, levels), "first")
+    _verify(rows.join(candidates, "first").dropDuplicates(["first"]), levels, similarity).write.parquet(f"{path}/links")
     links = spark.read.parquet(f"{path}/links")
-    classes = connected_components(links, "row", "other")
 
-    named = (texts.select("same", "also", "row", "copies")
-                  .join(links.groupBy("row").agg(F.sum("links").alias("links")), "row", "left")
-                  .join(classes, F.col("row") == F.col("node"), "left")
-                  .select("same", "also", F.coalesce("component", "row").alias("class"),
+    classes = connected_components(links, "first", "other").select(F.col("node").alias("first"), F.col("component").alias("class"))
+    named = (texts.select("same", "also", "first", "copies")
+                  .join(links.groupBy("first").agg(F.sum("links").alias("links")), "first", "left")
+                  .join(classes, "first", "left")
+                  .select("same", "also", F.coalesce("class", "first").alias("class"),
                           (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
-    placed = (signed.select("row", "id", "same", "also").join(named, ["same", "also"], "left")
-                    .withColumn("class", F.coalesce("class", "row")))
-    least = placed.groupBy("class").agg(F.min(F.struct(F.col("id"), F.col("row"))).alias("least"))
-    return placed.join(least, "class").select("row", "id", F.col("least.id").alias("class_id"),
-                                              F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                                              (F.col("row") == F.col("least.row")).alias("keep"))
+    return (signed.select("first", "same", "also").join(named, ["same", "also"], "left")
+                  .withColumn("class", F.coalesce("class", "first"))
+                  .select("first.row", "first.id", F.col("class.id").alias("class_id"),
+                          F.coalesce("n_links", F.lit(0)).alias("n_links"), (F.col("first") == F.col("class")).alias("keep")))
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -126,6 +126,41 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert sum(r.keep for r in got.values()) == len({r.class_id for r in got.values()})
 
 
+def test_prefixes_shorten_until_the_target_recall():
+    for similarity, recall in ((0.8, 0.997), (0.8, 0.99), (0.7, 0.99), (0.6, 0.95)):
+        levels = near_duplicates.matched_levels(similarity, recall)
+        missed = [1 - similarity ** n for n in levels]
+        assert max(levels) - min(levels) <= 1
+        assert 1 - np.prod(missed) >= recall
+        longer = levels.index(max(levels)) - 1
+        missed[longer] = 1 - similarity ** (levels[longer] + 1)
+        assert 1 - np.prod(missed) < recall
+
+
+def test_near_duplicates_in_many_blocks_with_null_and_repeated_keys(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 8)
+    random = np.random.default_rng(11)
+    large = [" ".join(w if random.random() > 0.02 else f"odd{random.integers(1 << 30)}" for w in PASSAGE.split()) for _ in range(60)]
+    lone = []
+    for pair in range(150):  # 33 or 32 of 41 shingles: just above and just below the threshold
+        base = [f"p{pair}w{i}" for i in range(45)]
+        lone += [" ".join(base), " ".join(base[:-8] if pair % 2 else base[:-9])]
+    texts = large + lone + large[:2]
+    keys = [None if i == 0 else i for i in range(len(texts) - 2)] + [None, 1]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(list(zip(keys, texts)), "doc_id long, text string")).collect()
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(words, texts)]
+    want = {i: [j for j, b in enumerate(sets) if i != j and len(a & b) >= 0.8 * len(a | b)] for i, a in enumerate(sets)}
+    assert len(got) == len(texts)
+    links = defaultdict(list)
+    for row in got:
+        links[row.id].append(row.n_links)
+    assert [links[i] for i in (None, 1)] == [[len(want[0])] * 2, [len(want[1])] * 2]
+    assert all(links[i] == [len(want[i])] for i in range(2, len(large)))
+    found = sum(links[i][0] for i in range(len(large), len(keys) - 2))
+    assert found >= 0.97 * sum(len(want[i]) for i in range(len(large), len(keys) - 2)) > 0
+    assert {r.class_id for r in got if r.id is None} == {None}
+
+
 def test_shards_are_even_and_gapless(spark, docs):
     rows = sharding.interleave_sources(docs.drop("text"), shards=4).toPandas()
     sizes = rows.groupby("shard").size()
