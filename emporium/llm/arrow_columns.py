@@ -6,13 +6,14 @@ a few megabytes of text, so long documents do not pile up in a worker.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, types as T
 
 SLICE_BYTES = 2 << 20
+GROUP_BYTES = 32 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -47,19 +48,42 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES
             begin = end
 
 
+def groups(parts: Iterable[pa.RecordBatch], text: str, size: int = GROUP_BYTES) -> Iterator[list[pa.RecordBatch]]:
+    """Slices in lists that hold about ``size`` bytes of text each."""
+    held, total = [], 0
+    for part in parts:
+        held.append(part)
+        total += int(text_bytes(part.column(text))[1][-1])
+        if total >= size:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
+
+
 def add_columns(df: DataFrame, added: dict[str, T.DataType], text: str,
                 compute: Callable[[pa.RecordBatch], dict[str, pa.Array]], drop: tuple[str, ...] = ()) -> DataFrame:
     """Add columns that ``compute`` makes from each slice; columns of the same names or in ``drop`` go."""
+    return add_columns_together(df, added, text, lambda parts: map(compute, parts), drop, size=0)
+
+
+def add_columns_together(df: DataFrame, added: dict[str, T.DataType], text: str,
+                         compute: Callable[[list[pa.RecordBatch]], Iterable[dict[str, pa.Array]]],
+                         drop: tuple[str, ...] = (), size: int = GROUP_BYTES) -> DataFrame:
+    """Like ``add_columns``, but ``compute`` sees the slices of about ``size`` bytes of text at once.
+
+    Lookups in a large index can thus be answered together, so that each part of the index is read once for all.
+    """
     bound_batches(df.sparkSession)
     names = {name.lower() for name in (*added, *drop)}
     kept = [f for f in df.schema.fields if f.name.lower() not in names]
     schema = T.StructType(kept + [T.StructField(name, kind) for name, kind in added.items()])
 
     def run(batches):
-        for part in slices(batches, text):
-            columns = compute(part)
-            yield pa.RecordBatch.from_arrays([part.column(f.name) for f in kept] + [columns[n] for n in added],
-                                             names=schema.names)
+        for parts in groups(slices(batches, text), text, size):
+            for part, columns in zip(parts, compute(parts)):
+                yield pa.RecordBatch.from_arrays([part.column(f.name) for f in kept] + [columns[n] for n in added],
+                                                 names=schema.names)
 
     return df.mapInArrow(run, schema)
 

@@ -4,17 +4,21 @@ One pass hashes the distinct lines of each document to 128 bits and counts the
 documents that hold them.  Lines found often enough go into a sharded index:
 a minimal perfect hash over the line hashes, with arrays of fingerprints,
 document counts and the document that keeps the line.  A second pass probes
-these arrays document by document; lines and documents are never joined.
+these arrays with the lines of many documents at a time, so that a task reads each
+shard once for all of them; lines and documents are never joined.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import compress
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from emporium.llm.arrow_columns import add_columns, bound_batches, slices
+from emporium.llm.arrow_columns import add_columns_together, bound_batches, slices
 from emporium.llm.perfect_hash import Index, build_index
 from emporium.session import new_run_dir
 
@@ -76,20 +80,27 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     shards = build_index(spark.read.parquet(f"{path}/table"), f"{path}/shards", ["documents", "keeper"])
     index = Index(f"{path}/shards", shards)
 
-    def probe(part: pa.RecordBatch) -> dict[str, pa.Array]:
-        split = [line_digests(t or "", min_chars) for t in part.column(text).to_pylist()]
-        first, second = _pairs([d for _, digests in split for d in digests if d])
-        found = index.find(first, second, {"keeper": np.int64})
-        ids = [NO_ID if i is None else int(i) for i in part.column(key).to_pylist()]
-        gone = iter((found["found"] & (found["keeper"] != np.repeat(
-            np.array(ids, np.int64), [sum(map(bool, d)) for _, d in split]))).tolist())
-        kept = [[line for line, digest in zip(lines, digests) if not (digest and next(gone))]
-                for lines, digests in split]
-        return {text: pa.array([b"\n".join(lines).decode() for lines in kept], pa.string()),
-                "n_lines": pa.array([len(lines) for lines, _ in split], pa.int64()),
-                "n_dropped": pa.array([len(s[0]) - len(k) for s, k in zip(split, kept)], pa.int64())}
-
-    return add_columns(docs, {text: T.StringType(), "n_lines": T.LongType(), "n_dropped": T.LongType()}, text, probe)
+    def probe(parts: list[pa.RecordBatch]) -> Iterator[dict[str, pa.Array]]:
+        lengths, counted, pairs = [], [], []
+        for part in parts:
+            digests = [line_digests(t or "", min_chars)[1] for t in part.column(text).to_pylist()]
+            lengths.append(np.array([len(d) for d in digests]))
+            counted.append(np.array([bool(d) for own in digests for d in own]))
+            pairs.append(_pairs([d for own in digests for d in own if d]))
+        found = index.find(*map(np.concatenate, zip(*pairs)), {"keeper": np.int64})
+        ends = np.cumsum([len(first) for first, _ in pairs])[:-1]
+        for part, length, counts, known, keeper in zip(parts, lengths, counted, np.split(found["found"], ends),
+                                                       np.split(found["keeper"], ends)):
+            ids = np.array([NO_ID if i is None else int(i) for i in part.column(key).to_pylist()], np.int64)
+            stays = np.ones(len(counts), bool)
+            stays[counts] = ~known | (keeper == np.repeat(ids, length)[counts])
+            stays = np.split(stays, np.cumsum(length)[:-1])
+            kept = [t or "" if own.all() else "\n".join(compress(t.split("\n"), own.tolist()))
+                    for t, own in zip(part.column(text).to_pylist(), stays)]
+            yield {text: pa.array(kept, pa.string()), "n_lines": pa.array(length, pa.int64()),
+                   "n_dropped": pa.array([int((~own).sum()) for own in stays], pa.int64())}
+
+    return add_columns_together(docs, {text: T.StringType(), "n_lines": T.LongType(), "n_dropped": T.LongType()}, text, probe)
 
 
 def dedupe_lines_job(spark: SparkSession, root: str) -> DataFrame:

@@ -134,9 +134,9 @@ def _candidates(texts: DataFrame, levels: list[int]) -> DataFrame:
                   .select("first", "size", "tree", F.expr(f"shiftrightunsigned(labels, array({unread})[tree])").alias("prefix")))
     blocks = F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.least("n", F.col("shingles") / BLOCK_SHINGLES))).cast("int")
     nodes = (below.groupBy("tree", "prefix")
-                  .agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles"), F.min("first").alias("least"),
-                       F.bit_xor(F.xxhash64("first")).alias("members")).where("n > 1")
-                  .groupBy("n", "shingles", "least", "members").agg(F.min(F.struct("tree", "prefix")).alias("node"))
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles"), F.bit_xor(F.xxhash64("first")).alias("members"),
+                       F.bit_xor(F.xxhash64(F.lit(1), "first")).alias("again")).where("n > 1")
+                  .groupBy("n", "shingles", "members", "again").agg(F.min(F.struct("tree", "prefix")).alias("node"))
                   .select("node.*", blocks.alias("blocks")))
     return (below.join(nodes, ["tree", "prefix"]).groupBy("first")
                  .agg(F.collect_list(F.struct("tree", "prefix", "blocks")).alias("nodes")))

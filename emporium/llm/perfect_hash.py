@@ -112,14 +112,18 @@ class Index:
     """Reads an index inside tasks.
 
     A Python worker keeps up to ``keep`` shards and reads others again when
-    they are needed, so its memory does not grow with the index.
+    they are needed, so its memory does not grow with the index.  Each call of
+    ``find`` visits a shard once, those in memory first; ask for many keys at a time.
     """
 
     def __init__(self, path: str, shards: int, keep: int = 24):
         self.path, self.shards, self.keep = path, shards, keep
 
+    def _name(self, number: int) -> str:
+        return f"{self.path}/{number:06d}.npz"
+
     def _shard(self, number: int) -> Shard | None:
-        name = f"{self.path}/{number:06d}.npz"
+        name = self._name(number)
         if name not in _LOADED:
             while len(_LOADED) >= self.keep:
                 _LOADED.popitem(last=False)
@@ -136,7 +140,7 @@ class Index:
         shard = keys.view(np.int64) % self.shards
         order = np.argsort(shard, kind="stable")
         cuts = np.searchsorted(shard[order], np.arange(self.shards + 1)) if self.shards < len(keys) else None
-        for number in np.unique(shard).tolist():
+        for number in sorted(np.unique(shard).tolist(), key=lambda n: self._name(n) not in _LOADED):
             rows = order[cuts[number]:cuts[number + 1]] if cuts is not None else np.flatnonzero(shard == number)
             if (held := self._shard(number)) is None:
                 continue

@@ -2,15 +2,15 @@
 
 import os
 import re
-from collections import defaultdict
+from collections import OrderedDict, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from emporium.llm import (byte_pairs, class_model, decontamination, line_dedup, near_duplicates, sharding, token_files,
-                          toxicity)
+from emporium.llm import (byte_pairs, class_model, decontamination, line_dedup, near_duplicates, perfect_hash, shared_files,
+                          sharding, token_files, toxicity)
 from emporium.session import new_run_dir
 
 # All texts here are made up for the tests.
@@ -74,6 +74,37 @@ def test_repeated_lines_stay_in_the_last_document_only(docs):
     assert len(out) == len(TEXTS)
 
 
+def test_line_dedup_equals_a_plain_count(spark):
+    random = np.random.default_rng(17)
+    pool = [f"{'  ' * (i % 3)}Line number {i} of {'many words' if i % 4 else 'a'}" for i in range(60)] + ["", "short"]
+    texts = ["\n".join(random.choice(pool, random.integers(1, 12))) for _ in range(80)] + [None, ""]
+    holders = defaultdict(set)
+    keys = [[line.strip(" \t\n\v\f\r").lower() for line in (t or "").split("\n")] for t in texts]
+    for i, own in enumerate(keys):
+        for line in own:
+            holders[line].add(i)
+    goes = [[len(k) >= 20 and len(holders[k]) >= 3 and max(holders[k]) != i for k in own] for i, own in enumerate(keys)]
+    want = [("\n".join(line for line, out in zip((t or "").split("\n"), own) if not out), len(own), sum(own))
+            for t, own in zip(texts, goes)]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3))
+    assert [(r.text, r.n_lines, r.n_dropped) for r in sorted(got.collect())] == want
+    assert sum(own for _, _, own in want) > 50
+
+
+def test_an_index_larger_than_memory_is_read_once_for_many_keys(spark, monkeypatch):
+    path = new_run_dir(spark, "test-index")
+    table = spark.range(1000).selectExpr("xxhash64(id) AS key", "xxhash64(id, 1) AS check", "id AS value")
+    shards = perfect_hash.build_index(table, path, ["value"], shard_rows=100)
+    rows, reads = table.toPandas(), []
+    monkeypatch.setattr(perfect_hash, "_LOADED", OrderedDict())
+    monkeypatch.setattr(perfect_hash, "read_whole", lambda name: reads.append(name) or shared_files.read_whole(name))
+    index = perfect_hash.Index(path, shards, keep=4)
+    for want in (10, 16):  # the second time, four shards are still in memory
+        found = index.find(rows.key.to_numpy().view(np.uint64), rows.check.to_numpy().view(np.uint64), {"value": np.int64})
+        assert found["found"].all() and (found["value"] == rows.value).all()
+        assert (shards, len(reads)) == (10, want)
+
+
 def test_benchmark_passages_are_found(spark, docs):
     items = [("a", " ".join(f"WORD{i}" for i in range(10, 30))), ("b", "ñandú"), ("c", None), ("d", "")]
     out = {r.doc_id: r for r in decontamination.find_passages(
