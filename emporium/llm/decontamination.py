@@ -15,6 +15,7 @@ storage, so neither the driver nor a task holds it whole.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,7 +24,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from emporium.llm.arrow_columns import add_columns, list_array, ragged
+from emporium.llm.arrow_columns import add_columns_together, list_array, ragged
 from emporium.llm.shared_files import read_whole, write_whole
 from emporium.llm.words import ALPHANUMERIC, split_words, sums
 from emporium.session import new_run_dir
@@ -170,36 +171,41 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     """
     blocks = write_blocks(benchmark, item, item_text)
 
-    def look(part: pa.RecordBatch) -> dict[str, pa.Array]:
-        words = split_words(part.column(text), ALPHANUMERIC)
-        hit, matches, names = np.zeros(len(words.hashes), bool), [], []
-        for name in blocks:
+    def look(parts: list[pa.RecordBatch]) -> Iterator[dict[str, pa.Array]]:
+        split = [split_words(part.column(text), ALPHANUMERIC)[:2] for part in parts]
+        hits = [np.zeros(len(hashes), bool) for hashes, _ in split]
+        found: list[list] = [[] for _ in parts]
+        for name in blocks:  # each block is read once for all parts
             block = load_block(name, window)
-            own, found = match(block, words.hashes, words.first)
-            hit |= own
-            matches.append(found)
-            names.append(block.names[found[2]])
+            for (hashes, first), hit, own in zip(split, hits, found):
+                inside, matches = match(block, hashes, first)
+                hit |= inside
+                own.append((matches, block.names[matches[2]]))
+        for part, (_, first), hit, own in zip(parts, split, hits, found):
+            yield describe(part.num_rows, first, hit, [m for m, _ in own], [n for _, n in own])
+
+    def describe(rows: int, first: np.ndarray, hit: np.ndarray, matches: list, names: list) -> dict[str, pa.Array]:
         begins, ends, _, item_begins = np.concatenate([np.zeros((4, 0), np.int64), *matches], axis=1)
         known, item = np.unique(np.concatenate([np.zeros(0, object), *names]), return_inverse=True)
         order = np.lexsort((item_begins, item, ends, begins))
         begins, ends, item_begins, item = begins[order], ends[order], item_begins[order], item[order]
-        row = np.searchsorted(words.first, begins, "right") - 1
-        count = np.bincount(row, minlength=part.num_rows)
+        row = np.searchsorted(first, begins, "right") - 1
+        count = np.bincount(row, minlength=rows)
         distinct = np.unique(row * len(known) + item)
         strings = pa.array(known, pa.string())
         listed = lambda which, lengths: pa.ListArray.from_arrays(
             pa.array(np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)), strings.take(pa.array(which)))
-        return {"n_words": pa.array(np.diff(words.first), pa.int64()), "n_hit": pa.array(sums(hit, words.first), pa.int64()),
-                "match_begins": list_array(begins - words.first[row], count, pa.int32()),
-                "match_ends": list_array(ends - words.first[row], count, pa.int32()),
+        return {"n_words": pa.array(np.diff(first), pa.int64()), "n_hit": pa.array(sums(hit, first), pa.int64()),
+                "match_begins": list_array(begins - first[row], count, pa.int32()),
+                "match_ends": list_array(ends - first[row], count, pa.int32()),
                 "match_items": listed(item, count), "match_item_begins": list_array(item_begins, count, pa.int32()),
                 "items": listed(distinct % max(1, len(known)),
-                                np.bincount(distinct // max(1, len(known)), minlength=part.num_rows))}
+                                np.bincount(distinct // max(1, len(known)), minlength=rows))}
 
     positions, number = T.ArrayType(T.IntegerType()), T.LongType()
-    return add_columns(docs, {"n_words": number, "n_hit": number, "match_begins": positions, "match_ends": positions,
-                              "match_items": T.ArrayType(T.StringType()), "match_item_begins": positions,
-                              "items": T.ArrayType(T.StringType())}, text, look, drop)
+    added = {"n_words": number, "n_hit": number, "match_begins": positions, "match_ends": positions,
+             "match_items": T.ArrayType(T.StringType()), "match_item_begins": positions, "items": T.ArrayType(T.StringType())}
+    return add_columns_together(docs, added, text, look, drop)
 
 
 # A document is contaminated if at least every twentieth of its words repeats benchmark text.

@@ -123,6 +123,15 @@ def test_benchmark_passages_are_found(spark, docs):
     assert (out[5].match_begins, out[5].match_ends) == ([10], [30])
 
 
+def test_many_benchmark_blocks_find_the_same_as_one(spark, docs, monkeypatch):
+    items = spark.createDataFrame([(f"i{n}", " ".join(f"word{i}" for i in range(n, n + 15))) for n in range(25)],
+                                  "item_id string, text string")
+    one = sorted(map(str, decontamination.find_passages(docs, items).collect()))
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 200)
+    assert len(decontamination.write_blocks(items, "item_id", "text")) > 6
+    assert sorted(map(str, decontamination.find_passages(docs, items).collect())) == one
+
+
 def test_touching_passages_of_two_items_stay_apart(spark):
     items = {k: [f"{k}{i}" for i in range(20)] for k in "ab"}
     text = " ".join(["start", *items["a"][3:], *items["b"], "end"])
