@@ -36,6 +36,9 @@ END = np.uint64(1)
 # Tokens that are numbered together, and distinct words whose contexts are added up together.
 CHUNK_TOKENS = 1 << 20
 PART_WORDS = 1 << 16
+# Parquet checks its memory every 100 rows and is read up to 4096 rows at a time, but never beyond a row group. A chunk
+# is one row of megabytes, so row groups are checked after every row and end after a few.
+FEW_CHUNKS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 
 # Finds the class, or another number, of each word hash.
 LookUp = Callable[[np.ndarray], np.ndarray]
@@ -72,6 +75,10 @@ def number_tokens(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "words array<long>, at array<int>")
 
 
+def write_chunks(texts: DataFrame, path: str) -> None:
+    number_tokens(texts).write.options(**FEW_CHUNKS).parquet(path)
+
+
 def _chunks(batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
         for words, at in zip(batch.column("words"), batch.column("at")):
@@ -275,7 +282,7 @@ def train(texts: DataFrame) -> ClassModel:
     spark = texts.sparkSession
     bound_batches(spark)
     path = new_run_dir(spark, "class-model")
-    number_tokens(texts).write.parquet(f"{path}/chunks")
+    write_chunks(texts, f"{path}/chunks")
     chunks = spark.read.parquet(f"{path}/chunks")
     count_words(chunks).write.parquet(f"{path}/counts")
     counts = spark.read.parquet(f"{path}/counts")

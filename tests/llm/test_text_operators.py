@@ -1,12 +1,15 @@
 """Text operators against brute force on small tables with null, empty, long, repeated and odd rows."""
 
+import glob
 import os
 import re
 from collections import OrderedDict, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from emporium.llm import (byte_pairs, class_model, decontamination, line_dedup, near_duplicates, perfect_hash, shared_files,
@@ -253,3 +256,13 @@ def test_frequent_words_are_those_of_the_whole_corpus(spark):
     chunks = class_model.number_tokens(spark.createDataFrame([(t,) for t in texts], "text string").repartition(2))
     found = class_model.frequent_words(class_model.count_words(chunks), 200, 0.12)
     assert found.tolist() == class_model.tokens(pa.array(["often"]))[0][:1].tolist()
+
+
+def test_chunks_are_stored_in_row_groups_of_few_rows(spark):
+    texts = spark.range(0, 5, 1, 1).select(F.expr("array_join(transform(sequence(1, 1100000), x -> hash(x, id)), ' ')").alias("text"))
+    path = new_run_dir(spark, "chunks")
+    class_model.write_chunks(texts, path)
+    (file,) = glob.glob(f"{path}/*.parquet")
+    stored = pq.read_metadata(file)
+    assert stored.num_rows == 5
+    assert max(stored.row_group(i).num_rows for i in range(stored.num_row_groups)) <= 2
