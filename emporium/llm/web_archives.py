@@ -4,13 +4,14 @@ Record headers are grouped by payload digest to find the original of each
 payload, the record with the smallest id, and records are joined to it.  Every other record with the payload
 becomes a ``revisit`` that names the original and holds no payload.
 
-Archives are text files of UTF-8 written by Spark, so failed tasks leave
+Archives are text files of UTF-8, compressed with gzip and written by Spark, so failed tasks leave
 nothing behind and any storage works.  ``WARC-Date`` is the time of the run.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from datetime import datetime, timezone
@@ -78,7 +79,7 @@ def write_archives(pages: DataFrame, path: str, page: str = "page_id", url: str
                 record(r["page"], r["url"], r["digest"], r["payload"], r["size"], r["original"]["page"],
                        r["original"]["url"], date) for r in part.to_pylist()], pa.string())], names=["value"])
 
-    (joined.mapInArrow(write, "value string").write.option("lineSep", END)
+    (joined.mapInArrow(write, "value string").write.option("lineSep", END).option("compression", "gzip")
            .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
@@ -107,7 +108,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch.column("content"):
                 rows = []
-                for fields, block in parse_archive(content.as_py()):
+                for fields, block in parse_archive(gzip.decompress(content.as_py())):
                     http, _, payload = block.partition(b"\r\n\r\n")
                     response = fields["warc-type"] == "response"
                     size = dict((k.lower(), v) for k, v in FIELD.findall(http))[b"content-length"]

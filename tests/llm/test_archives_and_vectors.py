@@ -21,6 +21,17 @@ def test_archives_store_equal_payloads_once(spark):
         assert out[page].payload is None or bytes(out[page].payload) == payload
 
 
+def test_archives_take_less_room_than_their_payloads(spark):
+    # Made-up pages that differ in one number each.
+    pages = spark.range(0, 200, 1, 1).selectExpr("id AS page_id", "'http://a/' || id AS url", "repeat('<p>some text</p>', 500) || id AS html")
+    path = new_run_dir(spark, "test-archives")
+    web_archives.write_archives(pages, path)
+    stored = spark.read.format("binaryFile").load(path).selectExpr("sum(length)").first()[0]
+    read = web_archives.read_archives(spark, path)
+    assert read.where("type = 'response'").count() == 200
+    assert stored < read.selectExpr("sum(size)").first()[0] / 5
+
+
 def test_search_finds_the_largest_products(spark):
     random = np.random.default_rng(2)
     vectors = [(i, [float(x) for x in random.normal(size=6)]) for i in range(900)]
