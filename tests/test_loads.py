@@ -12,7 +12,7 @@ from emporium.plans import customers, lakehouse, loads
 from emporium.session import new_run_dir
 from emporium.sources.files import read_csv_by_position
 from emporium.sources.jdbc import append_whole, create_table, read_ranges
-from emporium.sources.lake import lake_path, table_exists
+from emporium.sources.lake import lake_path, table_exists, write_table
 from emporium.sources.tables import ShopTables
 from emporium.specs import CUSTOMERS, SOURCE_TABLES
 
@@ -129,3 +129,13 @@ def test_csv_by_position_keeps_quoted_empty_and_unquoted_null(spark):
     assert rows[0].name == 'Ann "Lee"\t' and rows[0].gender == "" and rows[0].country == "US "
     assert rows[1].name is None and rows[1].acquisition_channel_id is None
     assert rows[0].registration_date.microsecond == 123456
+
+
+def test_small_day_partitions_are_written_by_several_tasks(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1m")
+    ShopTables(spark, sf0001)
+    path = new_run_dir(spark, "days")
+    rows = spark.range(20_000).selectExpr("id", "timestamp_seconds(86400 * (id % 200)) AS at", "sha2(string(id), 256) AS text")
+    write_table(rows, path, day_partition_of="at")
+    files = spark.read.parquet(path).select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).distinct()
+    assert files.count() > 1
