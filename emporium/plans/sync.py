@@ -24,8 +24,11 @@ def day_digests(df: DataFrame, column: str) -> DataFrame:
     """Per day of ``column``: a digest that doesn't depend on the order of rows."""
     # Hashes skip NULLs, so which values are NULL is hashed too.
     values = [*df.columns, *[F.isnull(c) for c in df.columns]]
-    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")) for seed in (1, 2)]
-    return df.groupBy(F.to_date(column).alias("day")).agg(F.struct(F.count(F.lit(1)), *sums).alias("digest"))
+    hashes = [F.xxhash64(F.lit(seed), *values).alias(f"_h{seed}") for seed in (1, 2)]
+    # The halves of a hash are summed apart, so that 64-bit sums hold two billion rows a day.
+    sums = [F.sum(half) for h in ("_h1", "_h2") for half in (F.shiftright(h, 32), F.col(h).bitwiseAND(F.lit(0xFFFFFFFF)))]
+    return (df.select(F.to_date(column).alias("day"), *hashes).groupBy("day")
+              .agg(F.struct(F.count(F.lit(1)), *sums).alias("digest")))
 
 
 def on_days(column: str, days: list) -> Column:
@@ -35,11 +38,12 @@ def on_days(column: str, days: list) -> Column:
 
 
 def changed_keys(source: DataFrame, raw: DataFrame, key: str) -> DataFrame:
-    """Keys whose sets of rows differ, with whether each side has any row of theirs."""
+    """Keys whose sets of rows differ, with whether each side has any row of theirs and the source's ``rows``."""
     sides = source.withColumn("_new", F.lit(True)).unionByName(raw.withColumn("_new", F.lit(False)))
     rows = sides.groupBy(*source.columns).agg(F.bool_or("_new").alias("new"), F.bool_or(~F.col("_new")).alias("old"))
     return (rows.groupBy(F.col(key).cast("bigint").alias("row_key"))
-            .agg(F.bool_or("new").alias("new"), F.bool_or("old").alias("old"), F.bool_or(F.col("new") != F.col("old")).alias("differs"))
+            .agg(F.bool_or("new").alias("new"), F.bool_or("old").alias("old"), F.bool_or(F.col("new") != F.col("old")).alias("differs"),
+                 F.collect_list(F.when(F.col("new"), F.struct(*source.columns))).alias("rows"))
             .where("differs").drop("differs"))
 
 
@@ -67,9 +71,8 @@ def sync_table(spark: SparkSession, source: DataFrame, raw_path: str, spec: Tabl
     elsewhere = raw.where(~on_days(column, days)).select(F.col(spec.key).cast("bigint").alias("_held")).distinct()
     op = F.when(F.col("_held").isNotNull() | (F.col("new") & F.col("old")), "update").when(F.col("new"), "insert").otherwise("delete")
     changes = keys.join(elsewhere, F.col("row_key") == F.col("_held"), "left").select(
-        F.lit(spec.name).alias("table_name"), "row_key", op.alias("op"))
-    new = rows.groupBy(F.col(spec.key).cast("bigint").alias("row_key")).agg(F.collect_set(F.struct(*spec.columns)).alias("rows"))
-    write_table(changes.join(new, "row_key", "left"), f"{run}/changes")
+        F.lit(spec.name).alias("table_name"), "row_key", op.alias("op"), "rows")
+    write_table(changes, f"{run}/changes")
     stored = spark.read.parquet(f"{run}/changes")
     write_table(stored.withColumn("found_at", F.current_timestamp()), feed_path, "append")
     replace_days(spark, raw_path, column, spark.createDataFrame([(d,) for d in days], "day date"), lambda _: rows)
@@ -77,7 +80,7 @@ def sync_table(spark: SparkSession, source: DataFrame, raw_path: str, spec: Tabl
 
 
 def sync_source_changes(spark: SparkSession, source: ShopTables, raw_root: str, feed_root: str) -> DataFrame:
-    """Bring all raw tables in line with the source, up to four side by side, and list the changes."""
+    """Bring all raw tables in line with the source, up to four side by side and the largest first, and list the changes."""
     return reduce(DataFrame.unionByName, side_by_side(
         lambda spec: sync_table(spark, source.table(spec.name), f"{raw_root}/{spec.name}", spec, f"{feed_root}/{spec.name}"),
-        SOURCE_TABLES))
+        reversed(SOURCE_TABLES)))

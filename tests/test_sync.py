@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from emporium.plans.sync import sync_table
+from emporium.plans.sync import changed_keys, sync_table
 from emporium.session import new_run_dir
 from emporium.sources.lake import write_table
 from emporium.specs import INVENTORY
@@ -37,3 +37,9 @@ def test_raw_table_follows_its_source(spark):
     assert new_rows == {2: 1, 3: 1, 4: 1, 6: 2, 7: 0, 8: 0}
     assert sync_table(spark, source, path, INVENTORY, feed).count() == 0
     assert spark.read.parquet(feed).count() == len(changes)
+
+
+def test_changed_keys_bring_their_new_rows_once(spark):
+    old, new = (spark.createDataFrame(rows, INVENTORY.schema) for rows in (OLD, NEW + NEW))
+    found = {r.row_key: sorted(x.quantity for x in r.rows) for r in changed_keys(new, old, "inventory_id").collect()}
+    assert found == {2: [6], 3: [None], 4: [5], 6: [1, 2], 7: [1], 8: []}
