@@ -15,13 +15,13 @@ tasks probe; only class tables reach Spark's driver.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from emporium.llm.arrow_columns import add_columns, bound_batches, list_array, slices
+from emporium.llm.arrow_columns import add_columns, bound_batches, slices
 from emporium.llm.perfect_hash import Index, build_index
 from emporium.llm.words import VISIBLE, split_words, sums
 from emporium.session import new_run_dir
@@ -50,16 +50,25 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first))
 
 
+def packed(arrays: Iterable[np.ndarray]) -> pa.Array:
+    """A binary value for each array of numbers. Spark copies these whole, but arrays of its own number by number."""
+    return pa.array([a.tobytes() for a in arrays], pa.binary())
+
+
+def unpacked(values: pa.Array, kind: type) -> Iterator[np.ndarray]:
+    return (np.frombuffer(value.as_buffer(), kind) for value in values)
+
+
 def number_tokens(texts: DataFrame) -> DataFrame:
     """Chunks of the corpus: their distinct ``words``, sorted, and the place of each token ``at`` among them.
 
-    A chunk ends with an end token, which also counts as the token before its first.
+    Both are packed, as 64-bit and 32-bit numbers.  A chunk ends with an end token, which also counts as the
+    token before its first.
     """
 
     def chunk(parts):
         words, at = np.unique(np.concatenate(parts), return_inverse=True)
-        return pa.RecordBatch.from_arrays([list_array(words.view(np.int64), np.array([len(words)]), pa.int64()),
-                                           list_array(at.astype(np.int32), np.array([len(at)]), pa.int32())], names=["words", "at"])
+        return pa.RecordBatch.from_arrays([packed([words]), packed([at.astype(np.int32)])], names=["words", "at"])
 
     def run(batches):
         parts, held = [], 0
@@ -72,7 +81,7 @@ def number_tokens(texts: DataFrame) -> DataFrame:
         if parts:
             yield chunk(parts)
 
-    return texts.mapInArrow(run, "words array<long>, at array<int>")
+    return texts.mapInArrow(run, "words binary, at binary")
 
 
 def write_chunks(texts: DataFrame, path: str) -> None:
@@ -81,8 +90,7 @@ def write_chunks(texts: DataFrame, path: str) -> None:
 
 def _chunks(batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
-        for words, at in zip(batch.column("words"), batch.column("at")):
-            yield words.values.to_numpy().view(np.uint64), at.values.to_numpy()
+        yield from zip(unpacked(batch.column("words"), np.uint64), unpacked(batch.column("at"), np.int32))
 
 
 def _counts(chunks: DataFrame, count: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
@@ -106,7 +114,8 @@ def _pair_table(chunks: DataFrame, state: LookUp, size: int) -> np.ndarray:
 
     def count(words, at):
         states = state(words).astype(np.int64)[at]
-        return np.unique(np.roll(states, 1) * size + states, return_counts=True)
+        n = np.bincount(np.roll(states, 1) * size + states)
+        return np.flatnonzero(n), n[n > 0]
 
     table = np.zeros(size * size)
     for row in _counts(chunks, count).toLocalIterator():
@@ -188,7 +197,7 @@ def likelihood(table: np.ndarray) -> float:
 
 
 def move_words(chunks: DataFrame, classes: LookUp, table: np.ndarray, distinct: int, only_new: bool = False) -> DataFrame:
-    """``key``, ``check`` (both the word's hash), ``n`` and the likeliest ``class`` of every word of the corpus.
+    """``key`` (the word's hash), ``n`` and the likeliest ``class`` of every word of the corpus.
 
     ``classes`` and ``table`` describe the classes so far, the last of which holds words without one.  With
     ``only_new`` the other words stay where they are.
@@ -201,31 +210,31 @@ def move_words(chunks: DataFrame, classes: LookUp, table: np.ndarray, distinct:
 
     def contexts(batches):
         for words, at in _chunks(batches):
-            states, word = classes(words).astype(np.int64)[at], at.astype(np.int64) * (2 * size)
-            cells = (np.bincount(word + np.roll(states, 1), minlength=len(words) * 2 * size)
-                     + np.bincount(word + size + np.roll(states, -1), minlength=len(words) * 2 * size))
-            filled = np.flatnonzero(cells)
+            # Small numbers are sorted faster.
+            kind = np.min_scalar_type(len(words) * 2 * size)
+            states, word = classes(words).astype(kind)[at], at.astype(kind) * (2 * size)
+            filled, n = np.unique(np.concatenate((word + np.roll(states, 1), word + size + np.roll(states, -1))), return_counts=True)
+            filled = filled.astype(np.int64)
             cuts = np.concatenate(([0], np.searchsorted(words, bounds), [len(words)]))
-            lengths, inner = np.diff(cuts), np.diff(np.searchsorted(filled, cuts * (2 * size)))
-            place = filled - np.repeat(cuts[:-1] * (2 * size), inner)
+            inner = np.searchsorted(filled, cuts * (2 * size))
+            place = (filled - np.repeat(cuts[:-1] * (2 * size), np.diff(inner))).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.arange(len(lengths), dtype=np.int32)), list_array(words.view(np.int64), lengths, pa.int64()),
-                list_array(place.astype(np.int32), inner, pa.int32()),
-                list_array(cells[filled].astype(np.int32), inner, pa.int32())], names=["part", "words", "place", "n"])
+                pa.array(np.arange(len(cuts) - 1, dtype=np.int32)), packed(np.split(words, cuts[1:-1])),
+                packed(np.split(place, inner[1:-1])), packed(np.split(n.astype(np.int32), inner[1:-1]))],
+                names=["part", "words", "place", "n"])
 
     def choose(batches):
         known, cells = np.zeros(0, np.uint64), np.zeros((0, 2 * size))
         for batch in batches:
-            words, place, n = (batch.column(name) for name in ("words", "place", "n"))
-            lengths, inner = (np.diff(lists.offsets.to_numpy()) for lists in (words, place))
-            place = place.flatten().to_numpy()
-            word = place // (2 * size) + np.repeat(np.cumsum(lengths) - lengths, inner)
-            new, at = np.unique(words.flatten().to_numpy().view(np.uint64), return_inverse=True)
-            merged = np.union1d(known, new)
-            grown = np.bincount(np.searchsorted(merged, new)[at][word] * (2 * size) + place % (2 * size),
-                                n.flatten().to_numpy(), len(merged) * 2 * size).reshape(-1, 2 * size)
-            grown[np.searchsorted(merged, known)] += cells
+            words = list(unpacked(batch.column("words"), np.uint64))
+            merged = np.union1d(known, np.concatenate(words))
+            grown = np.zeros((len(merged), 2 * size))
+            grown[np.searchsorted(merged, known)] = cells
             known, cells = merged, grown
+            for own, place, n in zip(words, unpacked(batch.column("place"), np.int32), unpacked(batch.column("n"), np.int32)):
+                # A chunk names each word and context once, so no cell is added to twice here.
+                shift = (np.searchsorted(known, own) - np.arange(len(own))) * (2 * size)
+                cells.reshape(-1)[place + shift[place // (2 * size)]] += n
         before, after = cells[:, :size], cells[:, size:]
         total = before.sum(1)
         fit = before @ log_moves + after @ log_moves.T - total[:, None] * log_sizes
@@ -235,12 +244,11 @@ def move_words(chunks: DataFrame, classes: LookUp, table: np.ndarray, distinct:
             chosen = np.where(now < size - 1, now, chosen)
         for begin in range(0, len(known), 100_000):
             rows = slice(begin, begin + 100_000)
-            keys = pa.array(known[rows].view(np.int64))
-            yield pa.RecordBatch.from_arrays([keys, keys, pa.array(total[rows].astype(np.int64)),
-                                              pa.array(chosen[rows].astype(np.int32))], names=["key", "check", "n", "class"])
+            yield pa.RecordBatch.from_arrays([pa.array(known[rows].view(np.int64)), pa.array(total[rows].astype(np.int64)),
+                                              pa.array(chosen[rows].astype(np.int32))], names=["key", "n", "class"])
 
-    return (chunks.mapInArrow(contexts, "part int, words array<long>, place array<int>, n array<int>")
-                  .repartition(1 << bits, "part").mapInArrow(choose, "key long, check long, n long, class int"))
+    return (chunks.mapInArrow(contexts, "part int, words binary, place binary, n binary")
+                  .repartition(1 << bits, "part").mapInArrow(choose, "key long, n long, class int"))
 
 
 class ClassModel:
@@ -263,8 +271,10 @@ class ClassModel:
         found = self.index.find(words, words, {"n": np.int64, "class": np.int32})
         return found["n"][at], np.where(found["found"], found["class"], CLASSES)[at]
 
-    def classes(self, hashes: np.ndarray) -> np.ndarray:
-        return self.look_up(hashes)[1]
+    def classes(self, words: np.ndarray) -> np.ndarray:
+        """Classes of distinct words."""
+        found = self.index.find(words, words, {"class": np.int32})
+        return np.where(found["found"], found["class"], CLASSES)
 
     def score(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Count, log10 share and log10 probability of each token of texts in a row."""
@@ -296,7 +306,7 @@ def train(texts: DataFrame) -> ClassModel:
     while True:
         run = f"{path}/{step}"
         move_words(chunks, classes, table, distinct, only_new=best is None).write.parquet(f"{run}/words")
-        words = spark.read.parquet(f"{run}/words")
+        words = spark.read.parquet(f"{run}/words").withColumn("check", F.col("key"))
         model = ClassModel(Index(f"{run}/index", build_index(words, f"{run}/index", ["n", "class"])), total, distinct)
         classes = model.classes
         table = _pair_table(chunks, classes, CLASSES + 1)

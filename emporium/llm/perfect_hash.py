@@ -111,9 +111,10 @@ _LOADED: OrderedDict[str, Shard | None] = OrderedDict()
 class Index:
     """Reads an index inside tasks.
 
-    A Python worker keeps up to ``keep`` shards and reads others again when
-    they are needed, so its memory does not grow with the index.  Each call of
-    ``find`` visits a shard once, those in memory first; ask for many keys at a time.
+    A Python worker keeps up to ``keep`` shards of the index that it used last and reads
+    others again when they are needed, so its memory grows neither with the index nor with
+    the number of indexes that it has seen.  Each call of ``find`` visits a shard once, those
+    in memory first; ask for many keys at a time.
     """
 
     def __init__(self, path: str, shards: int, keep: int = 24):
@@ -125,6 +126,8 @@ class Index:
     def _shard(self, number: int) -> Shard | None:
         name = self._name(number)
         if name not in _LOADED:
+            for other in [held for held in _LOADED if held.rpartition("/")[0] != self.path]:
+                del _LOADED[other]
             while len(_LOADED) >= self.keep:
                 _LOADED.popitem(last=False)
             try:

@@ -108,6 +108,18 @@ def test_an_index_larger_than_memory_is_read_once_for_many_keys(spark, monkeypat
         assert (shards, len(reads)) == (10, want)
 
 
+def test_only_shards_of_the_index_in_use_stay_in_memory(spark, monkeypatch):
+    table = spark.range(1000).selectExpr("xxhash64(id) AS key", "xxhash64(id, 1) AS check", "id AS value")
+    rows = table.toPandas()
+    monkeypatch.setattr(perfect_hash, "_LOADED", OrderedDict())
+    for _ in range(3):
+        path = new_run_dir(spark, "test-index")
+        index = perfect_hash.Index(path, perfect_hash.build_index(table, path, ["value"], shard_rows=250))
+        found = index.find(rows.key.to_numpy().view(np.uint64), rows.check.to_numpy().view(np.uint64), {"value": np.int64})
+        assert (found["value"] == rows.value).all()
+        assert sorted(perfect_hash._LOADED) == [f"{path}/{shard:06d}.npz" for shard in range(4)]
+
+
 def test_benchmark_passages_are_found(spark, docs):
     items = [("a", " ".join(f"WORD{i}" for i in range(10, 30))), ("b", "ñandú"), ("c", None), ("d", "")]
     out = {r.doc_id: r for r in decontamination.find_passages(
