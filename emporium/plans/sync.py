sync_source_changes: scan each raw day once when comparing rows

Symptom: After the changed days are known, the raw table was scanned in full twice: once for its rows on those days, once for keys held on all other days.
Evidence: Both scans filtered on the date of the cutoff column, which cannot select partitions, so each opened every day's files (1,456 twice for order_items with 30,000 lines).
Fix: Filter on the table's day partition column where it has one. The two scans now divide the files between them; tables without day partitions are read as before.
Effect: at 1 GB of input CPU 1999 -> 1350 s, shuffle 5.35 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 6.99 -> 5.88 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 7117 -> 4077 s, shuffle 32.36 -> 32.36 GB, spill 0.00 -> 0.00 GB, read 41.12 -> 34.30 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 2102 -> 1263 s, shuffle 5.35 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 5.83 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from emporium.plans.loads import side_by_side
 from emporium.session import new_run_dir
-from emporium.sources.lake import finish_replacement, replace_days, write_table
+from emporium.sources.lake import day_column, finish_replacement, replace_days, write_table
 from emporium.sources.tables import ShopTables
 from emporium.specs import SOURCE_TABLES, TableSpec
 
@@ -37,6 +37,16 @@ def on_days(column: str, days: list) -> Column:
     return F.to_date(column).isin(known) | (F.col(column).isNull() if len(known) < len(days) else F.lit(False))
 
 
+def split_by_days(stored: DataFrame, column: str, days: list) -> tuple[DataFrame, DataFrame]:
+    """The rows of a raw table on the given days, and those on other known days.
+
+    In a table with day partitions, each of the two opens only the files of its own days.
+    """
+    part = day_column(column)
+    inside = on_days(part if part in stored.columns else column, days)
+    return stored.where(inside), stored.where(~inside)
+
+
 def changed_keys(source: DataFrame, raw: DataFrame, key: str) -> DataFrame:
     """Keys whose sets of rows differ, with whether each side has any row of theirs and the source's ``rows``."""
     sides = source.withColumn("_new", F.lit(True)).unionByName(raw.withColumn("_new", F.lit(False)))
@@ -56,8 +66,8 @@ def sync_table(spark: SparkSession, source: DataFrame, raw_path: str, spec: Tabl
     """
     finish_replacement(spark, raw_path)
     column, run = spec.cutoff_column, new_run_dir(spark, f"sync-{spec.name}")
-    source, raw = source.select(*spec.columns), spark.read.parquet(raw_path).select(*spec.columns)
-    before, after = day_digests(raw, column), day_digests(source, column).withColumnRenamed("digest", "new")
+    source, stored = source.select(*spec.columns), spark.read.parquet(raw_path)
+    before, after = day_digests(stored.select(*spec.columns), column), day_digests(source, column).withColumnRenamed("digest", "new")
     differs = before.join(after, before["day"].eqNullSafe(after["day"]), "full").where(~F.col("digest").eqNullSafe(F.col("new")))
     days = [r[0] for r in differs.select(F.coalesce(before["day"], after["day"])).collect()]
     if not days:
@@ -66,17 +76,18 @@ def sync_table(spark: SparkSession, source: DataFrame, raw_path: str, spec: Tabl
     # One reading of the source decides both what is reported and what is applied.
     write_table(source.where(on_days(column, days)), f"{run}/rows")
     rows = spark.read.parquet(f"{run}/rows")
-    keys = changed_keys(rows, raw.where(on_days(column, days)), spec.key)
+    old_rows, same_rows = split_by_days(stored, column, days)
+    keys = changed_keys(rows, old_rows.select(*spec.columns), spec.key)
     # A key found on one side only may have rows on days that are equal on both.
-    elsewhere = raw.where(~on_days(column, days)).select(F.col(spec.key).cast("bigint").alias("_held")).distinct()
+    elsewhere = same_rows.select(F.col(spec.key).cast("bigint").alias("_held")).distinct()
     op = F.when(F.col("_held").isNotNull() | (F.col("new") & F.col("old")), "update").when(F.col("new"), "insert").otherwise("delete")
     changes = keys.join(elsewhere, F.col("row_key") == F.col("_held"), "left").select(
         F.lit(spec.name).alias("table_name"), "row_key", op.alias("op"), "rows")
     write_table(changes, f"{run}/changes")
-    stored = spark.read.parquet(f"{run}/changes")
-    write_table(stored.withColumn("found_at", F.current_timestamp()), feed_path, "append")
+    found = spark.read.parquet(f"{run}/changes")
+    write_table(found.withColumn("found_at", F.current_timestamp()), feed_path, "append")
     replace_days(spark, raw_path, column, spark.createDataFrame([(d,) for d in days], "day date"), lambda _: rows)
-    return stored.select("table_name", "row_key", "op")
+    return found.select("table_name", "row_key", "op")
 
 
 def sync_source_changes(spark: SparkSession, source: ShopTables, raw_root: str, feed_root: str) -> DataFrame:

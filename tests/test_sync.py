@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from emporium.plans.sync import changed_keys, sync_table
+from emporium.plans.sync import changed_keys, split_by_days, sync_table
 from emporium.session import new_run_dir
 from emporium.sources.lake import write_table
 from emporium.specs import INVENTORY
@@ -43,3 +43,32 @@ def test_changed_keys_bring_their_new_rows_once(spark):
     old, new = (spark.createDataFrame(rows, INVENTORY.schema) for rows in (OLD, NEW + NEW))
     found = {r.row_key: sorted(x.quantity for x in r.rows) for r in changed_keys(new, old, "inventory_id").collect()}
     assert found == {2: [6], 3: [None], 4: [5], 6: [1, 2], 7: [1], 8: []}
+
+
+def test_changed_and_other_days_are_read_from_their_own_files(spark):
+    path = f"{new_run_dir(spark, 'sync')}/inventory"
+    undated = (9, 1009, 1, "a", None, None)
+    write_table(spark.createDataFrame(OLD + [undated], INVENTORY.schema), f"{path}/by_day", day_partition_of="created_at")
+    write_table(spark.createDataFrame(OLD + [undated], INVENTORY.schema), f"{path}/whole")
+    days = [dt.date(2024, 1, 1), dt.date(2024, 1, 9)]
+    for asked, keys, others in ((days, [1, 2, 5, 7], [3, 4, 7, 8]), ([*days, None], [1, 2, 5, 7, 9], [3, 4, 7, 8]),
+                                ([None], [9], [1, 2, 3, 4, 5, 7, 7, 8])):
+        for layout in ("by_day", "whole"):
+            parts = split_by_days(spark.read.parquet(f"{path}/{layout}"), "created_at", asked)
+            assert [sorted(r.inventory_id for r in part.collect()) for part in parts] == [keys, others]
+            plans = [part._jdf.queryExecution().executedPlan().toString() for part in parts]
+            assert all(("PartitionFilters: []" in plan) == (layout == "whole") for plan in plans)
+
+
+def test_rows_without_a_time_and_repeated_rows_follow_the_source(spark):
+    run = new_run_dir(spark, "sync")
+    undated = (9, 1009, 1, "a", None, None)
+    for number, (old, new, expected) in enumerate((
+            ([*OLD, undated], [*OLD, (9, 1009, 2, "a", None, None)], {9: "update"}),
+            ([undated], [stock(1, 5, 1)], {1: "insert", 9: "delete"}),
+            ([*OLD, *OLD], OLD, {}))):
+        path, source = f"{run}/{number}", spark.createDataFrame(new, INVENTORY.schema)
+        write_table(spark.createDataFrame(old, INVENTORY.schema), path, day_partition_of="created_at")
+        assert {r.row_key: r.op for r in sync_table(spark, source, path, INVENTORY, f"{run}/feed").collect()} == expected
+        stored = spark.read.parquet(path).select(*INVENTORY.columns)
+        assert stored.exceptAll(source).count() == 0 and source.exceptAll(stored).count() == 0
