@@ -14,7 +14,7 @@ from emporium.sources.files import read_csv_by_position
 from emporium.sources.jdbc import append_whole, create_table, read_ranges
 from emporium.sources.lake import lake_path, table_exists, write_table
 from emporium.sources.tables import ShopTables
-from emporium.specs import CUSTOMERS, SOURCE_TABLES
+from emporium.specs import BY_NAME, CUSTOMERS, SOURCE_TABLES
 
 from tests.compare import data_dir, duck
 
@@ -109,6 +109,25 @@ def test_a_failed_layer_stops_the_lakehouse(spark, monkeypatch):
     assert not table_exists(spark, f"{root}/curated/customers") and not table_exists(spark, f"{root}/star/dim_date")
 
 
+def test_the_lakehouse_opens_each_stored_table_once_a_run(spark, monkeypatch):
+    """A second run over the same folder, with other rows, reports what it wrote itself."""
+    root, opened, read = new_run_dir(spark, "lakehouse"), [], lakehouse.read_written
+    source = ShopTables(spark, data_dir("sf0.001"))
+    monkeypatch.setattr(lakehouse, "read_written", lambda spark, path, columns: opened.append(path) or read(spark, path, columns))
+    monkeypatch.setattr(loads, "PARALLEL_TABLES", 1)
+    table = ShopTables.table
+    for some in (False, True):
+        if some:
+            monkeypatch.setattr(ShopTables, "table", lambda self, name: table(self, name).where(F.col(BY_NAME[name].key) % 2 == 0)
+                                if BY_NAME[name] in SOURCE_TABLES else table(self, name))
+        opened.clear()
+        report = {(r.layer, r.table_name): r for r in lakehouse.build_lakehouse(spark, source, root, customers.DEFAULT_RUN_TS).collect()}
+        assert sorted(opened) == sorted(f"{root}/{layer}/{name}" for layer, name in report)
+        for (layer, name), row in report.items():
+            assert row.row_count == spark.read.parquet(f"{root}/{layer}/{name}").count()
+    assert report["star", "fact_order_items"].orphan_rows > 0
+
+
 def test_create_layers_is_idempotent(spark):
     lake = tempfile.mkdtemp(prefix="layers-", dir="/tmp")
     first = loads.create_layers(spark, lake, prefix="t_").collect()
