@@ -304,10 +304,9 @@ def train(texts: DataFrame) -> ClassModel:
     one = np.eye(CLASSES + 1)[group]
     classes, table, best, step = lambda hashes: group[number(hashes)], one.T @ pairs @ one, None, 0
     while True:
-        run = f"{path}/{step}"
-        move_words(chunks, classes, table, distinct, only_new=best is None).write.parquet(f"{run}/words")
-        words = spark.read.parquet(f"{run}/words").withColumn("check", F.col("key"))
-        model = ClassModel(Index(f"{run}/index", build_index(words, f"{run}/index", ["n", "class"])), total, distinct)
+        index = f"{path}/{step}/index"
+        words = move_words(chunks, classes, table, distinct, only_new=best is None).withColumn("check", F.col("key"))
+        model = ClassModel(Index(index, build_index(words, index, ["n", "class"], rows=distinct)), total, distinct)
         classes = model.classes
         table = _pair_table(chunks, classes, CLASSES + 1)
         if best is not None and likelihood(table) <= likelihood(best.table):

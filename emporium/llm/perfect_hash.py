@@ -85,13 +85,14 @@ class Shard:
         return np.where((slot >= 0) & (self.checks[slot] == checks), slot, -1)
 
 
-def build_index(table: DataFrame, path: str, values: list[str], shard_rows: int = 1 << 18) -> int:
+def build_index(table: DataFrame, path: str, values: list[str], shard_rows: int = 1 << 18, rows: int | None = None) -> int:
     """Write an index of ``table`` (``key``, ``check`` and value columns) under ``path``; return its shards.
 
     The pairs (key, check) must be distinct.  A shard holds about ``shard_rows``
-    rows whatever the size of the table.
+    rows whatever the size of the table.  A table whose number of ``rows`` is given is computed once, so it
+    need not be stored first.
     """
-    shards = max(1, -(-table.count() // shard_rows))
+    shards = max(1, -(-(table.count() if rows is None else rows) // shard_rows))
 
     def write(rows: pd.DataFrame) -> pd.DataFrame:
         shard = int(rows["shard"].iloc[0])

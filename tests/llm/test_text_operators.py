@@ -248,6 +248,32 @@ def test_class_model_counts_and_beats_word_shares(spark):
     assert tuple(out.loc["never seen", ["n_tokens", "n_known"]]) == (3, 1)
 
 
+def test_class_model_learns_from_empty_missing_and_repeated_texts(spark):
+    for texts, total, distinct in (([], 0, 0), ([None, "", "  "], 3, 1), (["one two", "one two", None], 7, 3)):
+        model = class_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+        assert (model.total, model.distinct) == (total, distinct)
+        n, classes = model.look_up(class_model.tokens(pa.array(["one two other"]))[0])
+        assert n.tolist() == [texts.count("one two"), texts.count("one two"), 0, len(texts)]
+        assert ((classes < class_model.CLASSES) == (n > 0)).all()
+
+
+def test_an_index_of_a_known_size_computes_its_table_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    path = f"{new_run_dir(spark, 'index')}/shards"
+    table = spark.range(1000).selectExpr("id AS key", "id AS check", "id * 2 AS value").mapInArrow(count, "key long, check long, value long")
+    shards = perfect_hash.build_index(table, path, ["value"], shard_rows=300, rows=1000)
+    assert (shards, computed.value) == (4, 1000)
+    keys = np.arange(1001, dtype=np.uint64)
+    found = perfect_hash.Index(path, shards).find(keys, keys, {"value": np.int64})
+    assert found["found"].tolist() == [True] * 1000 + [False] and found["value"][:1000].tolist() == list(range(0, 2000, 2))
+
+
 def test_rare_words_find_their_classes_beside_other_rare_words(spark):
     random = np.random.default_rng(9)
     # Words of four lists take turns. Each list has a few frequent words; nine in ten tokens are rare words.
